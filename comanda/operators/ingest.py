@@ -186,7 +186,7 @@ def upload_summary(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def unit_priced_lines(raw: DataFrame) -> DataFrame:
+def unit_priced_lines(raw: DataFrame, branch_col: str = "restaurant_id") -> DataFrame:
     """Second cleaning profile, for exports that carry unit prices.
 
     Separator rows go (NULL names stay, as NULL); names are trimmed and
@@ -200,7 +200,7 @@ def unit_priced_lines(raw: DataFrame) -> DataFrame:
     q = plain_double(F.col("quantity"), 1.0)
     return raw.where(F.col("product_name").isNull() | ~is_separator(F.col("product_name"))).select(
         "line_id",
-        F.col("restaurant_id").alias("branch"),
+        F.col(branch_col).cast("long").alias("branch"),
         "order_ref",
         name.alias("name"),
         q.alias("quantity"),
