@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # scale with the number of tenants, not with sales. Up to this many rows a
 # dimension is shipped whole to every executor; above it the join falls back
 # to a shuffle join planned by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

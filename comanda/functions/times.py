@@ -5,33 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted till opening-time layouts, tried in this order (day before month,
-# one- or two-digit fields): yyyy-M-d H:m:s, d/M/yyyy H:m:s, yyyy-M-d H:m,
-# d/M/yyyy H:m. Date-only values, a 'T' separator and fractional seconds fail.
-_ISO_LIKE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
-
-
-def _fields(s: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    def g(i):
-        return F.regexp_extract(s, pattern, i).cast("int")
-
-    sec_text = F.regexp_extract(s, pattern, 7)
-    sec = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int"))
-    ts = F.try_make_timestamp_ntz(g(y), g(m), g(d), g(4), g(5), sec)
-    # Seconds run 0-59; make_timestamp would roll 60 into the next minute.
-    return F.when(s.rlike(pattern) & (sec < 60), ts)
+# Accepted till opening-time layouts (day before month, one- or two-digit
+# fields): yyyy-M-d H:m:s, d/M/yyyy H:m:s, yyyy-M-d H:m, d/M/yyyy H:m.
+# Date-only values, a 'T' separator and fractional seconds fail.
+OPEN_TIME_LAYOUTS = (
+    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
+)
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 
 def parse_open_time(date_open: Column) -> Column:
     """Wall-clock opening time (``timestamp_ntz``) of a till line, NULL if unreadable.
 
-    Runs of spaces collapse to one first. Impossible calendar dates such as
-    31/02 give NULL. Parsing is by pattern and field, independent of the
-    session time zone.
+    Runs of spaces collapse to one; the text must match one of the accepted
+    layouts exactly; day-first dates are rewritten to year-month-day and the
+    result is cast to ``timestamp_ntz``, which rejects impossible dates (31/02)
+    and out-of-range hours, minutes and seconds. No time zone is involved.
     """
     s = F.regexp_replace(date_open, " +", " ")
-    return F.coalesce(_fields(s, _ISO_LIKE, 1, 2, 3), _fields(s, _DAY_FIRST, 3, 2, 1))
+    iso = F.regexp_replace(s, _DAY_FIRST, "$3-$2-$1")
+    return F.when(s.rlike(OPEN_TIME_LAYOUTS), iso.try_cast("timestamp_ntz"))
 
 
 def weekday_monday0(ts: Column) -> Column:
