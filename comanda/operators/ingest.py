@@ -84,30 +84,45 @@ def pos_normalize_amounts(raw: DataFrame) -> DataFrame:
     return normalized_amounts(raw).select("line_id", "quantity", "diners", "price_with_tax", "total_tip")
 
 
-def upload_lines(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Kept, cleaned and typed lines of every upload, before any replacement."""
-    out = normalized_amounts(kept(cleaned_text_columns(raw)))
-    return with_company(out, restaurants).select(
+def _kept_raw(raw: DataFrame) -> DataFrame:
+    """Raw lines that ingestion keeps, with the few fields ticket replacement needs.
+
+    Title-casing never changes whether a name is empty or holds '===', so the
+    keep test only trims; the costly per-line cleaning runs later, after the
+    replacement shuffle has spread the lines over all partitions.
+    """
+    name = clean_text(F.col("product_name"))
+    return raw.where((name != "") & ~is_separator(name)).select(
         F.col("line_id").alias("id"),
         "restaurant_id",
-        "company_id",
         "upload_id",
-        *_TEXT_OUT,
-        "quantity",
-        "diners",
-        "price_with_tax",
-        "total_tip",
+        clean_text(F.col("order_ref")).alias("order_ref"),
         F.col("uploaded_at").alias("created_at"),
+        *[c for c in ("date_open", "date_close", "payment_method", "product_name", "quantity", "diners",
+                      "price_with_tax", "total_tip")],
     )
 
 
+def _typed(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Finish kept lines: clean text, title-case the product, parse numbers, attach the tenant."""
+    text = {c: clean_text(F.col(c)) for c in ("date_open", "date_close", "payment_method")}
+    text["product_name"] = title_case(clean_text(F.col("product_name")))
+    out = normalized_amounts(lines.withColumns(text))
+    return with_company(out, restaurants).select(*SALES_COLUMNS)
+
+
+def upload_lines(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Kept, cleaned and typed lines of every upload, before any replacement."""
+    return _typed(_kept_raw(raw), restaurants)
+
+
 def surviving_lines(lines: DataFrame) -> DataFrame:
-    """Apply ticket replacement to typed upload lines (``id``, ``restaurant_id``,
+    """Apply ticket replacement to upload lines (``id``, ``restaurant_id``,
     ``upload_id``, ``order_ref``, ``created_at`` = upload time).
 
     Each non-blank ticket ``(restaurant_id, order_ref)`` keeps only the lines of
     its latest upload. Blank-ref lines each get their own window key, so they
-    never pile up in one partition.
+    never pile up in one partition, and always survive.
     """
     order = F.struct(F.col("created_at"), F.col("upload_id"))
     ticket = Window.partitionBy(
@@ -115,14 +130,18 @@ def surviving_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("_latest", F.max(order).over(ticket))
-        .where(order == F.col("_latest"))
+        .where((F.col("order_ref") == "") | (order == F.col("_latest")))
         .drop("_latest")
     )
 
 
 def pos_ingest(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The cleaned sales table: every surviving line of every upload."""
-    return surviving_lines(upload_lines(raw, restaurants)).select(*SALES_COLUMNS)
+    """The cleaned sales table: every surviving line of every upload.
+
+    One shuffle (the ticket window) on raw kept lines; cleaning, typing and
+    the tenant lookup (a broadcast join) run after it.
+    """
+    return _typed(surviving_lines(_kept_raw(raw)), restaurants)
 
 
 def replace_tickets(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
@@ -152,7 +171,9 @@ def upload_summary(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
         F.first("uploaded_by").alias("uploaded_by"),
         F.count(F.lit(1)).alias("lines"),
     )
-    lines = kept(cleaned_text_columns(raw)).select("upload_id", "restaurant_id", "uploaded_at", "order_ref")
+    lines = _kept_raw(raw).select(
+        "upload_id", "restaurant_id", F.col("created_at").alias("uploaded_at"), "order_ref"
+    )
     imported = lines.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("imported"),
         F.count_distinct(F.when(F.col("order_ref") != "", F.col("order_ref"))).alias("tickets"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.times import parse_open_time, weekday_monday0
+from comanda.session import materialize
 from comanda.operators.ingest import pos_ingest
 from comanda.operators.mapping import apply_product_mapping
 from comanda.sources.tables import Tables
@@ -37,3 +38,18 @@ def with_times(lines: DataFrame) -> DataFrame:
 
 def timed(spark: SparkSession, base: str) -> DataFrame:
     return with_times(mapped(spark, base))
+
+
+def shared_mapped(spark: SparkSession, base: str) -> DataFrame:
+    """``mapped`` written once to the checkpoint folder, for reports that read it from several branches.
+
+    Catalyst prunes each branch of a plan differently, so identical upstream
+    work is not shared between them; writing the input once replaces one
+    ingestion shuffle per branch with a single write and cheap scans.
+    """
+    return materialize(mapped(spark, base), "mapped")
+
+
+def shared_timed(spark: SparkSession, base: str) -> DataFrame:
+    """``timed`` written once to the checkpoint folder (see :func:`shared_mapped`)."""
+    return materialize(timed(spark, base), "timed")

@@ -69,7 +69,7 @@ def portfolio_documents(sections: dict[str, DataFrame]) -> DataFrame:
 
 def abc_report(spark: SparkSession, base: str) -> DataFrame:
     """The portfolio report of every tenant and restaurant, one nested row per scope."""
-    return portfolio_documents(portfolio_sections(inputs.mapped(spark, base)))
+    return portfolio_documents(portfolio_sections(inputs.shared_mapped(spark, base)))
 
 
 def report_json_export(spark: SparkSession, base: str) -> DataFrame:

@@ -8,36 +8,37 @@ from comanda.operators import basket as bk
 from comanda.operators import portfolio as pf
 from comanda.operators import traffic as tr
 from comanda.plans import inputs
+from comanda.session import materialize
 
 # Traffic (timed lines: mapped lines with a readable opening time).
 
 
 def traffic_report(spark: SparkSession, base: str) -> DataFrame:
-    return tr.traffic_grid(inputs.timed(spark, base))
+    return tr.traffic_grid(inputs.shared_timed(spark, base))
 
 
 def heatmap_sales(spark: SparkSession, base: str) -> DataFrame:
-    return tr.traffic_grid(inputs.timed(spark, base), metrics=("sales",))
+    return tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("sales",))
 
 
 def heatmap_orders(spark: SparkSession, base: str) -> DataFrame:
-    return tr.traffic_grid(inputs.timed(spark, base), metrics=("orders",))
+    return tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("orders",))
 
 
 def heatmap_diners(spark: SparkSession, base: str) -> DataFrame:
-    return tr.traffic_grid(inputs.timed(spark, base), metrics=("avg_diners",))
+    return tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("avg_diners",))
 
 
 def heatmap_top_product(spark: SparkSession, base: str) -> DataFrame:
-    return tr.traffic_grid(inputs.timed(spark, base), metrics=("top_product",))
+    return tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("top_product",))
 
 
 def hourly_traffic_share(spark: SparkSession, base: str) -> DataFrame:
-    return tr.hourly_traffic_share(inputs.timed(spark, base))
+    return tr.hourly_traffic_share(inputs.shared_timed(spark, base))
 
 
 def weekday_volume(spark: SparkSession, base: str) -> DataFrame:
-    return tr.weekday_volume(inputs.timed(spark, base))
+    return tr.weekday_volume(inputs.shared_timed(spark, base))
 
 
 def ticket_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +46,7 @@ def ticket_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_kpis(spark: SparkSession, base: str) -> DataFrame:
-    timed = inputs.timed(spark, base)
+    timed = inputs.shared_timed(spark, base)
     return tr.traffic_kpis(timed, tr.ticket_rollup(timed))
 
 
@@ -54,7 +55,7 @@ def hourly_ticket_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_metric_profile(spark: SparkSession, base: str) -> DataFrame:
-    grid = tr.traffic_grid(inputs.timed(spark, base), metrics=("sales", "orders", "avg_diners"))
+    grid = tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("sales", "orders", "avg_diners"))
     return tr.hourly_metric_profile(grid)
 
 
@@ -68,9 +69,7 @@ def heatmap_intensity(spark: SparkSession, base: str) -> DataFrame:
 
 def write_traffic_report(spark: SparkSession, base: str, output: str) -> None:
     """Job: write the grid, the tenant KPI table and the hourly ticket profile under ``output``."""
-    from comanda.session import materialize
-
-    timed = materialize(inputs.timed(spark, base), "timed")
+    timed = inputs.shared_timed(spark, base)
     tickets = tr.ticket_rollup(timed)
     tr.traffic_grid(timed).write.mode("errorifexists").parquet(f"{output}/traffic_grid")
     tr.traffic_kpis(timed, tickets).write.mode("errorifexists").parquet(f"{output}/traffic_kpis")
@@ -112,7 +111,8 @@ def pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _items(spark, base):
-    return bk.basket_items(inputs.mapped(spark, base))
+    """Basket items, written once: every basket report reads them from several branches."""
+    return materialize(bk.basket_items(inputs.mapped(spark, base)), "basket-items")
 
 
 def product_basket_frequency(spark: SparkSession, base: str) -> DataFrame:
