@@ -37,6 +37,20 @@ def draft_lines_clean(spark: SparkSession, base: str) -> DataFrame:
     return sp.draft_lines(t.requisitions, t.requisition_items)
 
 
+def empty_drafts(spark: SparkSession, base: str) -> DataFrame:
+    """Draft orders with no line left to send once non-positive requirements are dropped."""
+    t = Tables(spark, base)
+    return sp.empty_drafts(t.requisitions, t.requisition_items)
+
+
+def restaurant_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Restaurants with their production plant's name (NULL when none or unknown)."""
+    t = Tables(spark, base)
+    return md.restaurant_directory(t.restaurants, t.production_plants).select(
+        "id", "name", "location", "is_active", "company_id", "production_plant_id", "plant_name"
+    )
+
+
 def plant_restaurant_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return md.plant_restaurant_counts(t.production_plants, t.restaurants)

@@ -37,6 +37,15 @@ SELECT *, current_inventory = 0 AS zero_stock,
        bool_or(current_inventory = 0) OVER (PARTITION BY order_id) AS any_zero_stock
 FROM lines WHERE required_quantity > 0"""
 
+RESTAURANT_DIRECTORY = """SELECT r.id, r.name, r.location, r.is_active, r.company_id, r.production_plant_id,
+       p.name AS plant_name
+FROM restaurants r LEFT JOIN production_plants p ON p.id = r.production_plant_id"""
+
+EMPTY_DRAFTS = """SELECT r.id AS order_id, r.restaurant_id, r.order_date, 'no line with a positive requirement' AS reason
+FROM requisitions r
+WHERE r.status = 'Draft' AND NOT EXISTS (
+  SELECT 1 FROM requisition_items i WHERE i.order_id = r.id AND coalesce(i.required_quantity, 0) > 0)"""
+
 PLANT_RESTAURANT_COUNTS = """SELECT p.id, p.name, p.company_id, p.is_active,
        (SELECT count(*) FROM restaurants r WHERE r.production_plant_id = p.id) AS restaurant_count
 FROM production_plants p"""

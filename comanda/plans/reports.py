@@ -17,6 +17,11 @@ def traffic_report(spark: SparkSession, base: str) -> DataFrame:
     return tr.traffic_grid(inputs.shared_timed(spark, base))
 
 
+def branch_traffic_report(spark: SparkSession, base: str) -> DataFrame:
+    """The 168-cell traffic grid of every restaurant with timed lines (tickets are refs within the branch)."""
+    return tr.traffic_grid(inputs.shared_timed(spark, base), by=("company_id", "restaurant_id"))
+
+
 def heatmap_sales(spark: SparkSession, base: str) -> DataFrame:
     return tr.traffic_grid(inputs.shared_timed(spark, base), metrics=("sales",))
 

@@ -55,6 +55,8 @@ CASES = {
     operations.order_sheet: operations_sql.ORDER_SHEET,
     operations.draft_lines_clean: operations_sql.DRAFT_LINES_CLEAN,
     operations.plant_restaurant_counts: operations_sql.PLANT_RESTAURANT_COUNTS,
+    operations.restaurant_directory: operations_sql.RESTAURANT_DIRECTORY,
+    operations.empty_drafts: operations_sql.EMPTY_DRAFTS,
     operations.company_overview: operations_sql.COMPANY_OVERVIEW,
     operations.org_directory: operations_sql.ORG_DIRECTORY,
     operations.scope_rows: operations_sql.SCOPE_ROWS,
