@@ -121,25 +121,32 @@ def surviving_lines(lines: DataFrame) -> DataFrame:
     ``upload_id``, ``order_ref``, ``created_at`` = upload time).
 
     Each non-blank ticket ``(restaurant_id, order_ref)`` keeps only the lines of
-    its latest upload. Blank-ref lines each get their own window key, so they
-    never pile up in one partition, and always survive.
+    its latest upload. The latest upload per ticket is a partially aggregated
+    ``max`` (one row per ticket leaves each map task), joined back on the
+    ticket; a ticket holding a large share of all lines stays a plain join
+    key that adaptive execution splits across tasks. Blank-ref lines never
+    replace or get replaced, so they bypass the join.
     """
-    order = F.struct(F.col("created_at"), F.col("upload_id"))
-    ticket = Window.partitionBy(
-        "restaurant_id", "order_ref", F.when(F.col("order_ref") == "", F.col("id"))
-    )
-    return (
-        lines.withColumn("_latest", F.max(order).over(ticket))
-        .where((F.col("order_ref") == "") | (order == F.col("_latest")))
+    order = F.struct(F.col("created_at").alias("at"), F.col("upload_id").alias("upload"))
+    ticketed = lines.where(F.col("order_ref") != "")
+    # One row per ticket, built into the hash side of a shuffled join: the lines
+    # are redistributed by ticket (the cleaning after this runs on every
+    # partition) and never broadcast, since tickets grow with the sales.
+    latest = ticketed.groupBy("restaurant_id", "order_ref").agg(F.max(order).alias("_latest")).hint("shuffle_hash")
+    kept_ticketed = (
+        ticketed.join(latest, ["restaurant_id", "order_ref"])
+        .where(order == F.col("_latest"))
         .drop("_latest")
     )
+    return kept_ticketed.unionByName(lines.where(F.col("order_ref") == ""))
 
 
 def pos_ingest(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The cleaned sales table: every surviving line of every upload.
 
-    One shuffle (the ticket window) on raw kept lines; cleaning, typing and
-    the tenant lookup (a broadcast join) run after it.
+    Ticket replacement shuffles the raw kept lines once by ticket; cleaning,
+    typing and the tenant lookup (a broadcast join) run after it, spread over
+    the shuffle's partitions.
     """
     return _typed(surviving_lines(_kept_raw(raw)), restaurants)
 
