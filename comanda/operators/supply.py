@@ -101,6 +101,77 @@ def shipments_to_receive(
     )
 
 
+def requisition_history(
+    requisitions: DataFrame,
+    items: DataFrame,
+    restaurants: DataFrame,
+    companies: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    company_id: int | None = None,
+    restaurant_id: int | None = None,
+    plant_id: int | None = None,
+    order_date=None,
+    hide_drafts: bool = False,
+) -> DataFrame:
+    """Orders with restaurant, tenant, actor names and nested items; newest first.
+
+    The optional filters give the role views: a tenant's orders
+    (``company_id``), a branch's (``restaurant_id``), a plant's restaurants
+    (``plant_id``, usually with ``hide_drafts``) or everything. A missing
+    restaurant shows as 'Unknown'; NULL shipped and received quantities are 0;
+    orders without items keep an empty list.
+    """
+    rest = restaurants.select(
+        F.col("id").alias("restaurant_id"), F.col("name").alias("_rname"), F.col("company_id").alias("company_id"),
+        F.col("production_plant_id").alias("_plant"),
+    )
+    orders = requisitions.join(bounded(rest), "restaurant_id", "left")
+    if company_id is not None:
+        orders = orders.where(F.col("company_id") == company_id)
+    if restaurant_id is not None:
+        orders = orders.where(F.col("restaurant_id") == restaurant_id)
+    if plant_id is not None:
+        orders = orders.where(F.col("_plant") == plant_id)
+    if order_date is not None:
+        orders = orders.where(F.col("order_date") == F.lit(order_date).cast("date"))
+    if hide_drafts:
+        orders = orders.where(F.col("status") != DRAFT)
+    zero = F.lit(0).cast("decimal(10,2)")
+    prod = products.select(
+        F.col("id").alias("product_id"), "sku", F.col("name").alias("product_name"), "unit_measure"
+    )
+    rows = (
+        items.withColumnRenamed("id", "item_id")
+        .join(bounded(prod), "product_id", "left")
+        .withColumns({
+            "shipped_quantity": F.coalesce("shipped_quantity", zero),
+            "received_quantity": F.coalesce("received_quantity", zero),
+        })
+    )
+    nested = _item_list(rows, "order_id", [
+        "item_id", "product_id", "sku", "product_name", "unit_measure", "current_inventory",
+        "required_quantity", "shipped_quantity", "received_quantity",
+    ])
+    comp = companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
+    empty = F.array().cast(nested.schema["items"].dataType)
+    return (
+        orders.withColumnRenamed("id", "order_id")
+        .join(nested, "order_id", "left")
+        .join(bounded(comp), "company_id", "left")
+        .join(_usernames(users, "submitted_by_id", "submitted_by"), "submitted_by_id", "left")
+        .join(_usernames(users, "shipped_by_id", "shipped_by"), "shipped_by_id", "left")
+        .join(_usernames(users, "received_by_id", "received_by"), "received_by_id", "left")
+        .select(
+            "order_id", "order_date", "delivery_date", "status", "restaurant_id",
+            F.coalesce("_rname", F.lit("Unknown")).alias("restaurant_name"), "company_id", "company_name",
+            "submitted_by", "shipped_by", "received_by", "restaurant_notes", "production_notes", "receiving_notes",
+            F.coalesce("items", empty).alias("items"),
+        )
+        .orderBy(F.col("order_date").desc(), F.col("order_id").desc())
+    )
+
+
 def lookup_orders(requisitions: DataFrame) -> DataFrame:
     """The order found for each ``(restaurant_id, order_date)``: the smallest id."""
     return requisitions.groupBy("restaurant_id", "order_date").agg(
@@ -109,9 +180,19 @@ def lookup_orders(requisitions: DataFrame) -> DataFrame:
 
 
 def order_sheet(
-    requisitions: DataFrame, items: DataFrame, restaurants: DataFrame, users: DataFrame, products: DataFrame
+    requisitions: DataFrame,
+    items: DataFrame,
+    restaurants: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    group_id: int | None = None,
+    required_only: bool = False,
 ) -> DataFrame:
-    """For each ordered restaurant-day, the tenant's active catalog overlaid with that day's order."""
+    """For each ordered restaurant-day, the tenant's active catalog overlaid with that day's order.
+
+    ``group_id`` narrows the sheet to one product group; ``required_only`` keeps
+    the lines with a positive requirement, as the sheet's filter does.
+    """
     orders = lookup_orders(requisitions).select(
         "restaurant_id", "order_date", F.col("id").alias("order_id"), "status", "delivery_date"
     )
@@ -122,8 +203,10 @@ def order_sheet(
     last_item = items.groupBy("order_id", "product_id").agg(
         F.max_by(F.struct("current_inventory", "required_quantity", "edited_by_id"), "id").alias("i")
     )
+    if group_id is not None:
+        active = active.where(F.col("group_id") == group_id)
     sheet = orders.join(bounded(rest), "restaurant_id").join(bounded(active), "company_id")
-    return (
+    out = (
         sheet.join(last_item, ["order_id", "product_id"], "left")
         .join(_usernames(users, "_editor", "edited_by"), F.col("i.edited_by_id") == F.col("_editor"), "left")
         .select(
@@ -133,6 +216,7 @@ def order_sheet(
             "edited_by", "status", "delivery_date",
         )
     )
+    return out.where(F.col("required_quantity") > 0) if required_only else out
 
 
 def draft_lines(requisitions: DataFrame, items: DataFrame) -> DataFrame:

@@ -17,6 +17,14 @@ def requisition_summary(spark: SparkSession, base: str) -> DataFrame:
     return sp.requisition_summary(t.requisitions, t.requisition_items, t.app_users)
 
 
+def requisition_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every order with its restaurant, tenant, actors and items, newest first (the all-tenants view)."""
+    t = Tables(spark, base)
+    return sp.requisition_history(
+        t.requisitions, t.requisition_items, t.restaurants, t.companies, t.app_users, t.products
+    )
+
+
 def pending_requirements(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return sp.pending_requirements(t.requisitions, t.requisition_items, t.restaurants, t.app_users, t.products)

@@ -225,3 +225,22 @@ def test_master_data_rules_and_scopes(spark):
     }
     seen = {(r.user_id, r.restaurant_id) for r in md.scope_rows(users, restaurants).collect()}
     assert seen == {(2, 1), (2, 2), (4, 1), (4, 4), (5, 1)}
+
+
+def test_requisition_history_nests_items_and_defaults(spark):
+    reqs, items = _ledger(spark)
+    reqs = reqs.union(spark.createDataFrame(
+        [(4, 99, D, None, "Draft", None, None, None, AT, AT, None, None, None)], schemas.REQUISITIONS))
+    companies = spark.createDataFrame([(7, "a", "a.example", True), (8, "b", "b.example", True)], schemas.COMPANIES)
+    users = spark.createDataFrame([(5, "cook", "Restaurant", None, 7, 1, None)], schemas.APP_USERS)
+    products = spark.createDataFrame([(100, "Leche", "S1", "l", True, None, 7)], schemas.PRODUCTS)
+    hist = sp.requisition_history(reqs, items, _restaurants(spark), companies, users, products).collect()
+    assert [r.order_id for r in hist] == [2, 4, 3, 1]
+    by_id = {r.order_id: r for r in hist}
+    assert by_id[4].restaurant_name == "Unknown" and by_id[4]["items"] == []
+    assert [i.item_id for i in by_id[1]["items"]] == [10, 11]
+    assert by_id[3]["items"][0].shipped_quantity == Decimal("4.00") and by_id[3]["items"][0].received_quantity == 0
+    assert by_id[2].submitted_by == "cook" and by_id[2].company_name == "a"
+    plant = sp.requisition_history(reqs, items, _restaurants(spark), companies, users, products,
+                                   plant_id=70, hide_drafts=True).collect()
+    assert [r.order_id for r in plant] == [2]
