@@ -126,19 +126,57 @@ def scope_baskets(mapped: DataFrame, key: str = "name") -> DataFrame:
     return branch.unionByName(total)
 
 
-def pair_cooccurrence(mapped: DataFrame, key: str = "name", min_count: int = 2) -> DataFrame:
+# Tickets with more distinct keys than this are never expanded into all their
+# pairs (the blank-ref pseudo-ticket can hold a whole menu).
+LARGE_TICKET_KEYS = 200
+
+
+def _self_pairs(rows: DataFrame, group: list, item: str) -> DataFrame:
+    """(group..., p1, p2) for every two different ``item`` values sharing ``group``, p1 < p2."""
+    left = rows.select(*group, F.col(item).alias("p1"))
+    right = rows.select(*group, F.col(item).alias("p2"))
+    return left.join(right, group).where(F.col("p1") < F.col("p2"))
+
+
+def pair_cooccurrence(
+    mapped: DataFrame, key: str = "name", min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS
+) -> DataFrame:
     """Tickets per unordered pair of distinct keys (p1 < p2), keeping counts >= ``min_count``.
 
-    The pairing is an equi-join of each ticket's key set with itself on the
-    ticket, followed by a partially aggregated count; no cap on pairs.
+    Exact and output-sensitive: pairs are emitted only inside tickets of at
+    most ``large_ticket`` keys. A larger ticket adds its count to those
+    candidate pairs through two membership joins, and a pair seen only in
+    large tickets (it needs two of them to reach ``min_count``) is found among
+    the keys that two large tickets share. No cap on pairs.
     """
     b = scope_baskets(mapped, key)
-    left = b.select(*SCOPE, "order_ref", F.col("name").alias("p1"))
-    right = b.select(*SCOPE, "order_ref", F.col("name").alias("p2"))
-    pairs = left.join(right, [*SCOPE, "order_ref"]).where(F.col("p1") < F.col("p2"))
+    ticket = [*SCOPE, "order_ref"]
+    sized = b.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*ticket)))
+    small = sized.where(F.col("_n") <= large_ticket).drop("_n")
+    large = sized.where(F.col("_n") > large_ticket).drop("_n")
+
+    from_small = _self_pairs(small, ticket, "name").groupBy(*SCOPE, "p1", "p2").agg(
+        F.count(F.lit(1)).alias("_small")
+    )
+    # Keys shared by two large tickets of a scope, then the pairs inside each shared set.
+    shared = (
+        large.select(*SCOPE, F.col("order_ref").alias("t1"), "name")
+        .join(large.select(*SCOPE, F.col("order_ref").alias("t2"), "name"), [*SCOPE, "name"])
+        .where(F.col("t1") < F.col("t2"))
+    )
+    only_large = _self_pairs(shared, [*SCOPE, "t1", "t2"], "name").select(*SCOPE, "p1", "p2")
+    candidates = from_small.select(*SCOPE, "p1", "p2").unionByName(only_large).distinct()
+    in_large = (
+        candidates.join(large.select(*SCOPE, "order_ref", F.col("name").alias("p1")), [*SCOPE, "p1"])
+        .join(large.select(*SCOPE, "order_ref", F.col("name").alias("p2")), [*SCOPE, "order_ref", "p2"], "left_semi")
+        .groupBy(*SCOPE, "p1", "p2")
+        .agg(F.count(F.lit(1)).alias("_large"))
+    )
+    total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_large"), F.lit(0))
     return (
-        pairs.groupBy(*SCOPE, "p1", "p2")
-        .agg(F.count(F.lit(1)).alias("count"))
+        candidates.join(from_small, [*SCOPE, "p1", "p2"], "left")
+        .join(in_large, [*SCOPE, "p1", "p2"], "left")
+        .select(*SCOPE, "p1", "p2", total.cast("long").alias("count"))
         .where(F.col("count") >= min_count)
     )
 

@@ -109,7 +109,7 @@ def abc_shortlist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
-    return pf.pair_cooccurrence(inputs.mapped(spark, base))
+    return pf.pair_cooccurrence(inputs.shared_mapped(spark, base))
 
 
 # Market basket (mapped lines with a non-blank ticket, all dates).

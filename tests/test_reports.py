@@ -140,3 +140,30 @@ def test_lift_exactly_at_threshold_is_excluded(spark):
     items = spark.createDataFrame(rows, "company_id bigint, order_ref string, name string, first_id bigint")
     got = [(r.p1, r.p2, r.lift) for r in bk.association_pairs(items).collect()]
     assert got == [("c", "d", 11.0)]
+
+
+@pytest.mark.parametrize("large_ticket", [1, 2, 3, 200])
+def test_pair_cooccurrence_matches_brute_force(spark, large_ticket):
+    import itertools
+    import random
+
+    rnd = random.Random(7)
+    rows, i = [], 0
+    names = [f"p{k}" for k in range(12)]
+    for t in range(40):
+        ref = "" if t % 9 == 0 else f"T{t % 25}"
+        rest = 1 + t % 3
+        for name in rnd.sample(names, rnd.randint(1, 7)):
+            i += 1
+            rows.append((i, 1, rest, ref, "2026-05-01 12:00:00", name, name, "c", Decimal(1), 1, Decimal(1)))
+    mapped = spark.createDataFrame(rows, SCHEMA)
+    got = {(r.scope, r.p1, r.p2, r["count"]) for r in pf.pair_cooccurrence(mapped, large_ticket=large_ticket).collect()}
+    tickets = {}
+    for r in rows:
+        for scope in ("total", str(r[2])):
+            tickets.setdefault((scope, r[3]), set()).add(r[6])
+    counts = {}
+    for (scope, _), s in tickets.items():
+        for a, b in itertools.combinations(sorted(s), 2):
+            counts[(scope, a, b)] = counts.get((scope, a, b), 0) + 1
+    assert got == {(k[0], k[1], k[2], v) for k, v in counts.items() if v > 1}
