@@ -138,10 +138,14 @@ def _self_pairs(rows: DataFrame, group: list, item: str) -> DataFrame:
     return left.join(right, group).where(F.col("p1") < F.col("p2"))
 
 
-def pair_cooccurrence(
-    mapped: DataFrame, key: str = "name", min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS
-) -> DataFrame:
-    """Tickets per unordered pair of distinct keys (p1 < p2), keeping counts >= ``min_count``.
+def ticket_key_sets(mapped: DataFrame, key: str = "name") -> DataFrame:
+    """Each scope's tickets as distinct ``(company_id, scope, order_ref, name)`` rows with the set's size ``_n``."""
+    b = scope_baskets(mapped, key)
+    return b.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SCOPE, "order_ref")))
+
+
+def pair_counts(sized: DataFrame, min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS) -> DataFrame:
+    """Tickets per unordered pair of distinct keys (p1 < p2) from :func:`ticket_key_sets`, counts >= ``min_count``.
 
     Exact and output-sensitive: pairs are emitted only inside tickets of at
     most ``large_ticket`` keys. A larger ticket adds its count to those
@@ -149,9 +153,7 @@ def pair_cooccurrence(
     large tickets (it needs two of them to reach ``min_count``) is found among
     the keys that two large tickets share. No cap on pairs.
     """
-    b = scope_baskets(mapped, key)
     ticket = [*SCOPE, "order_ref"]
-    sized = b.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*ticket)))
     small = sized.where(F.col("_n") <= large_ticket).drop("_n")
     large = sized.where(F.col("_n") > large_ticket).drop("_n")
 
@@ -181,6 +183,13 @@ def pair_cooccurrence(
     )
 
 
+def pair_cooccurrence(
+    mapped: DataFrame, key: str = "name", min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS
+) -> DataFrame:
+    """Tickets per unordered pair of distinct keys per scope, keeping counts >= ``min_count`` (see :func:`pair_counts`)."""
+    return pair_counts(ticket_key_sets(mapped, key), min_count, large_ticket)
+
+
 def rank_classes(revenue_by_name: DataFrame, scope_cols=("scope",)) -> DataFrame:
     """Classes by rank position: rank <= floor(0.2 n) is A, <= floor(0.5 n) is B, else C.
 
