@@ -27,8 +27,12 @@ SCOPE = ["company_id", "scope"]
 
 
 def portfolio_sections(mapped: DataFrame) -> dict[str, DataFrame]:
-    """The sections of the portfolio report, each keyed by ``(company_id, scope)``."""
-    totals = pf.key_totals(mapped)
+    """The sections of the portfolio report, each keyed by ``(company_id, scope)``.
+
+    The per-key totals feed five sections, so they are written once (they are
+    small: one row per scope and product).
+    """
+    totals = materialize(pf.key_totals(mapped), "key-totals")
     abc_rev = pf.abc_classes(totals, "revenue")
     return {
         "kpis": pf.branch_kpis(mapped),
