@@ -18,8 +18,17 @@ def strip_text(c: Column) -> Column:
 
 
 def clean_text(c: Column) -> Column:
-    """NULL becomes '', then white space is removed at both ends; inner spaces stay."""
-    return strip_text(F.coalesce(c, F.lit("")))
+    """NULL becomes '', then white space is removed at both ends; inner spaces stay.
+
+    Most values carry no padding, so the rewrite only runs for those that do.
+    """
+    value = F.coalesce(c, F.lit(""))
+    return F.when(value.rlike(_EDGE_SPACE), strip_text(value)).otherwise(value)
+
+
+def has_text(c: Column) -> Column:
+    """True when the value holds anything besides white space (NULL and blank are false)."""
+    return F.coalesce(c.rlike(f"[^{WHITESPACE_CLASS[1:-1]}]"), F.lit(False))
 
 
 def title_case(c: Column) -> Column:

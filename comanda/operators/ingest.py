@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.joins import bounded
 from comanda.functions.numbers import locale_decimal, locale_whole
-from comanda.functions.text import clean_text, is_separator, title_case
+from comanda.functions.text import clean_text, has_text, is_separator, title_case
 
 _TEXT_OUT = ("order_ref", "date_open", "date_close", "payment_method", "product_name")
 
@@ -91,8 +91,8 @@ def _kept_raw(raw: DataFrame) -> DataFrame:
     keep test only trims; the costly per-line cleaning runs later, after the
     replacement shuffle has spread the lines over all partitions.
     """
-    name = clean_text(F.col("product_name"))
-    return raw.where((name != "") & ~is_separator(name)).select(
+    name = F.col("product_name")
+    return raw.where(has_text(name) & ~is_separator(name)).select(
         F.col("line_id").alias("id"),
         "restaurant_id",
         "upload_id",
