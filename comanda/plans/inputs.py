@@ -29,10 +29,11 @@ def mapped(spark: SparkSession, base: str) -> DataFrame:
 
 def with_times(lines: DataFrame) -> DataFrame:
     """Lines with a readable opening time, plus ``opened_at``, ``weekday`` and ``hour``."""
-    return (
-        lines.withColumn("opened_at", parse_open_time(F.col("date_open")))
-        .where(F.col("opened_at").isNotNull())
-        .withColumns({"weekday": weekday_monday0(F.col("opened_at")), "hour": F.hour("opened_at")})
+    # A generator over a zero-or-one element array drops unreadable lines and
+    # evaluates the parse once (a filter would be pushed below and repeat it).
+    parsed = F.explode(F.array_compact(F.array(parse_open_time(F.col("date_open")))))
+    return lines.withColumn("opened_at", parsed).withColumns(
+        {"weekday": weekday_monday0(F.col("opened_at")), "hour": F.hour("opened_at")}
     )
 
 
