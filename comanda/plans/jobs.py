@@ -20,7 +20,7 @@ from comanda.operators import portfolio as pf
 from comanda.operators import surveys as sv
 from comanda.operators import traffic as tr
 from comanda.plans import inputs
-from comanda.session import checkpoint_root, materialize
+from comanda.session import checkpoint_root, materialize, write_once
 from comanda.sources.tables import Tables
 
 SCOPE = ["company_id", "scope"]
@@ -85,9 +85,8 @@ def report_json_export(spark: SparkSession, base: str) -> DataFrame:
 
 def write_report_json(spark: SparkSession, base: str, output: str) -> None:
     """Write the JSON documents as text files partitioned by tenant under ``output``."""
-    report_json_export(spark, base).select("company_id", "json").write.mode("errorifexists").partitionBy(
-        "company_id"
-    ).text(output)
+    write_once(report_json_export(spark, base).select("company_id", "json"), output, fmt="text",
+               partition_by=["company_id"])
 
 
 def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFrame:
@@ -131,7 +130,7 @@ def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFr
     rows = []
     for name, df in tables.items():
         path = f"{output}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        write_once(df, path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 

@@ -8,7 +8,7 @@ from comanda.operators import basket as bk
 from comanda.operators import portfolio as pf
 from comanda.operators import traffic as tr
 from comanda.plans import inputs
-from comanda.session import materialize
+from comanda.session import materialize, write_once
 
 # Traffic (timed lines: mapped lines with a readable opening time).
 
@@ -76,9 +76,9 @@ def write_traffic_report(spark: SparkSession, base: str, output: str) -> None:
     """Job: write the grid, the tenant KPI table and the hourly ticket profile under ``output``."""
     timed = inputs.shared_timed(spark, base)
     tickets = tr.ticket_rollup(timed)
-    tr.traffic_grid(timed).write.mode("errorifexists").parquet(f"{output}/traffic_grid")
-    tr.traffic_kpis(timed, tickets).write.mode("errorifexists").parquet(f"{output}/traffic_kpis")
-    tr.hourly_ticket_profile(tickets).write.mode("errorifexists").parquet(f"{output}/hourly_ticket_profile")
+    write_once(tr.traffic_grid(timed), f"{output}/traffic_grid")
+    write_once(tr.traffic_kpis(timed, tickets), f"{output}/traffic_kpis")
+    write_once(tr.hourly_ticket_profile(tickets), f"{output}/hourly_ticket_profile")
 
 
 # Portfolio (mapped lines, all dates), per tenant and per restaurant.

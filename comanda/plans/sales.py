@@ -13,6 +13,7 @@ from comanda.operators import ingest as ing
 from comanda.operators import mapping as mp
 from comanda.operators import mix as mx
 from comanda.plans import inputs
+from comanda.session import write_once
 from comanda.sources.tables import Tables
 
 
@@ -87,17 +88,17 @@ def menu_engineering_report(spark: SparkSession, base: str) -> DataFrame:
 
 def write_menu_engineering_report(spark: SparkSession, base: str, output: str) -> None:
     """Write the per-branch quadrant table partitioned by tenant."""
-    menu_engineering_report(spark, base).write.mode("errorifexists").partitionBy("company_id").parquet(output)
+    write_once(menu_engineering_report(spark, base), output, partition_by=["company_id"])
 
 
 def run_pos_ingest(spark: SparkSession, base: str, output: str) -> int:
     """Job: build the cleaned sales table from all uploads and write it to ``output``.
 
-    The result is a pure function of the uploads, so a rerun over the same
-    uploads writes the same rows. Returns the number of stored lines.
+    The result is a pure function of the uploads: a rerun with the same
+    arguments finds the finished table and leaves it as it is. Returns the
+    number of stored lines.
     """
-    out = inputs.sales(spark, base)
-    out.write.mode("errorifexists").partitionBy("company_id").parquet(output)
+    write_once(inputs.sales(spark, base), output, partition_by=["company_id"])
     return spark.read.parquet(output).count()
 
 

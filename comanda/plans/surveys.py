@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.operators import surveys as sv
+from comanda.session import materialize, write_once
 from comanda.sources.tables import Tables
 
 
@@ -33,15 +34,13 @@ def survey_answer_matrix(spark: SparkSession, base: str) -> DataFrame:
 def write_survey_tables(spark: SparkSession, base: str, output: str) -> None:
     """Job: write the flat responses and answers tables under ``output``."""
     responses = Tables(spark, base).nps_responses
-    sv.flat_responses(responses).write.mode("errorifexists").parquet(f"{output}/responses")
-    sv.flat_answers(responses).write.mode("errorifexists").parquet(f"{output}/answers")
+    write_once(sv.flat_responses(responses), f"{output}/responses")
+    write_once(sv.flat_answers(responses), f"{output}/answers")
 
 
 def run_nps_report(spark: SparkSession, base: str, output: str) -> None:
     """Job: score all responses, write scores, the NPS report and the answer matrix under ``output``."""
-    from comanda.session import materialize
-
     scores = materialize(response_scores(spark, base), "response_scores")
-    scores.write.mode("errorifexists").parquet(f"{output}/response_scores")
-    sv.nps_by_scope(scores).write.mode("errorifexists").parquet(f"{output}/nps_report")
-    survey_answer_matrix(spark, base).write.mode("errorifexists").parquet(f"{output}/survey_answer_matrix")
+    write_once(scores, f"{output}/response_scores")
+    write_once(sv.nps_by_scope(scores), f"{output}/nps_report")
+    write_once(survey_answer_matrix(spark, base), f"{output}/survey_answer_matrix")
