@@ -3,8 +3,9 @@
 Inputs are *timed* lines (mapped sales lines with a readable opening time and
 ``weekday``/``hour``). A ticket is ``order_ref`` within the scope, so equal
 numbers from two branches of a tenant are one ticket; blank refs are no ticket.
-Grids are dense: every scope gets all 168 cells, built by exploding a
-per-scope row (no cross join) and left-joining the aggregated cells.
+Grids are dense: every scope gets all 168 cells. Each scope's sparse cells
+(a fixed bound of 168) are gathered into a map and exploded over every cell
+index, so the lines are read once and no cross join is used.
 """
 
 from __future__ import annotations
@@ -19,13 +20,30 @@ OPEN_HOURS = (7, 23)
 NO_PRODUCT = "-"
 
 
-def _spine(scopes: DataFrame, weekdays=True, hours=(0, 23)) -> DataFrame:
-    out = scopes
-    if weekdays:
-        out = out.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    if hours is not None:
-        out = out.withColumn("hour", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[1]))))
-    return out
+def _densify(sparse: DataFrame, by: list, cells: int, key, split: dict, values: dict) -> DataFrame:
+    """Dense rows for every scope from its sparse cells, in one pass.
+
+    Each scope's cells (at most ``cells`` of them, a fixed bound such as the
+    168 weekday-hour cells) are gathered into a map keyed by ``key``; the map is
+    then exploded over every cell index, so empty cells get their defaults.
+    No second scan of the facts builds the spine, and no cross join is used.
+    ``split`` maps output columns to expressions of the cell index ``_k``;
+    ``values`` maps output columns to their default for empty cells.
+    """
+    packed = sparse.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct(key.alias("k"), F.struct(*values).alias("v")))).alias("_m")
+    )
+    dense = packed.select(*by, "_m", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("_k"))
+    cell = F.element_at(F.col("_m"), F.col("_k"))
+    return dense.select(
+        *by,
+        *[expr.alias(name) for name, expr in split.items()],
+        *[F.coalesce(cell[name], default).alias(name) for name, default in values.items()],
+    )
+
+
+def _week_split():
+    return {"weekday": (F.col("_k") / 24).cast("int"), "hour": (F.col("_k") % 24).cast("int")}
 
 
 def _nonblank_ref():
@@ -58,8 +76,8 @@ GRID_METRICS = ("sales", "orders", "avg_diners", "top_product")
 def traffic_grid(timed: DataFrame, by=TENANT, metrics=GRID_METRICS) -> DataFrame:
     """All 168 cells per scope with the chosen metrics (default: all four).
 
-    The scope spine comes from the aggregated cells, so the fact rows are
-    aggregated once per metric family and never re-scanned for the spine.
+    Sales, orders and diners come from one aggregation and the top product
+    from another; asking for metrics of one kind reads the lines once.
     """
     by = list(by)
     keys = [*by, "weekday", "hour"]
@@ -69,35 +87,33 @@ def traffic_grid(timed: DataFrame, by=TENANT, metrics=GRID_METRICS) -> DataFrame
     if "top_product" in metrics:
         top = cell_top_product(timed, by)
         cells = top if cells is None else cells.join(top, keys, "left")
-    spine = _spine(cells.select(*by).distinct())
-    joined = spine.join(cells, keys, "left")
-    zero = F.lit(0).cast("decimal(22,2)")
-    out = {
-        "sales": F.coalesce("sales", zero).cast("decimal(22,2)").alias("sales"),
-        "orders": F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        "avg_diners": F.coalesce("avg_diners", F.lit(0.0)).alias("avg_diners"),
-        "top_product": F.coalesce("top_product", F.lit(NO_PRODUCT)).alias("top_product"),
+    defaults = {
+        "sales": F.lit(0).cast("decimal(22,2)"),
+        "orders": F.lit(0).cast("long"),
+        "avg_diners": F.lit(0.0),
+        "top_product": F.lit(NO_PRODUCT),
     }
-    return joined.select(*keys, *[out[m] for m in metrics])
+    key = F.col("weekday") * 24 + F.col("hour")
+    dense = _densify(cells, by, 168, key, _week_split(), {m: defaults[m] for m in metrics})
+    casts = {"sales": "decimal(22,2)", "orders": "long"}
+    return dense.select(*keys, *[F.col(m).cast(casts[m]).alias(m) if m in casts else F.col(m) for m in metrics])
 
 
 def hourly_traffic_share(timed: DataFrame, by=TENANT) -> DataFrame:
     """Percent of a scope's timed lines in each hour of the day (24 rows)."""
     by = list(by)
     counts = timed.groupBy(*by, "hour").agg(F.count(F.lit(1)).alias("n"))
-    spine = _spine(timed.select(*by).distinct(), weekdays=False)
-    joined = spine.join(counts, [*by, "hour"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    dense = _densify(counts, by, 24, F.col("hour"), {"hour": F.col("_k").cast("int")}, {"n": F.lit(0).cast("long")})
     total = F.sum("n").over(Window.partitionBy(*by))
-    return joined.select(*by, "hour", (F.col("n") * 100.0 / total).alias("pct"))
+    return dense.select(*by, "hour", (F.col("n") * 100.0 / total).alias("pct"))
 
 
 def weekday_volume(timed: DataFrame, by=TENANT) -> DataFrame:
     """Timed line count per weekday (7 rows per scope, zeros included)."""
     by = list(by)
     counts = timed.groupBy(*by, "weekday").agg(F.count(F.lit(1)).alias("lines"))
-    spine = _spine(timed.select(*by).distinct(), hours=None)
-    return spine.join(counts, [*by, "weekday"], "left").select(
-        *by, "weekday", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
+    return _densify(
+        counts, by, 7, F.col("weekday"), {"weekday": F.col("_k").cast("int")}, {"lines": F.lit(0).cast("long")}
     )
 
 
