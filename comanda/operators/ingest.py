@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.joins import bounded
-from comanda.functions.numbers import locale_decimal, locale_whole
-from comanda.functions.text import clean_text, has_text, is_separator, title_case
+from comanda.functions.numbers import locale_decimal, locale_whole, plain_double
+from comanda.functions.text import clean_text, has_text, is_separator, strip_text, title_case
 
 _TEXT_OUT = ("order_ref", "date_open", "date_close", "payment_method", "product_name")
 
@@ -221,9 +221,6 @@ def unit_priced_lines(raw: DataFrame, branch_col: str = "restaurant_id") -> Data
     title-cased; a number parses only as a plain decimal, with price 0 and
     quantity and diners 1 as fall-backs; revenue = quantity x price.
     """
-    from comanda.functions.numbers import plain_double
-    from comanda.functions.text import strip_text
-
     name = title_case(strip_text(F.col("product_name")))
     q = plain_double(F.col("quantity"), 1.0)
     return raw.where(F.col("product_name").isNull() | ~is_separator(F.col("product_name"))).select(

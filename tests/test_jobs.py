@@ -34,3 +34,15 @@ def test_report_jobs_write_their_tables(spark, data_dir):
     manifest = jobs.run_analytics_refresh(spark, base, f"{root}/nightly").collect()
     assert {r.table for r in manifest} >= {"traffic_grid", "menu_quadrants", "association_pairs", "nps_report"}
     assert all(r.rows >= 0 for r in manifest)
+
+
+def test_audit_append_adds_nothing_on_rerun(spark, data_dir):
+    from comanda.plans import operations
+
+    base = f"{data_dir}/sf0.001"
+    log = f"{_scratch()}/audit_logs"
+    first = operations.run_audit_append(spark, base, log)
+    second = operations.run_audit_append(spark, base, log)
+    assert first == operations.audit_append(spark, base).count()
+    assert second == 0
+    assert spark.read.parquet(log).count() == first
