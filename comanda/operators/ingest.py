@@ -171,11 +171,13 @@ def upload_summary(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
     recent earlier upload that carried the ticket, so ``replaced_lines`` is a
     ``lag`` over the ticket's uploads, computed on per-ticket counts.
     """
+    # The upload's own fields repeat on each of its lines; a value missing on
+    # some lines is taken from the others (max skips NULLs and is deterministic).
     heads = raw.groupBy("upload_id").agg(
-        F.first("restaurant_id").alias("restaurant_id"),
-        F.first("source_file").alias("source_file"),
-        F.first("uploaded_at").alias("uploaded_at"),
-        F.first("uploaded_by").alias("uploaded_by"),
+        F.max("restaurant_id").alias("restaurant_id"),
+        F.max("source_file").alias("source_file"),
+        F.max("uploaded_at").alias("uploaded_at"),
+        F.max("uploaded_by").alias("uploaded_by"),
         F.count(F.lit(1)).alias("lines"),
     )
     lines = _kept_raw(raw).select(

@@ -105,8 +105,8 @@ _UPLOAD_AUDIT = f"""{SALES_CTE},
 k AS (SELECT upload_id, count(*) AS imported FROM cleaned
       WHERE product_name <> '' AND strpos(product_name, '===') = 0 GROUP BY upload_id),
 heads AS (
-  SELECT upload_id, any_value(restaurant_id) AS restaurant_id, any_value(uploaded_by) AS uploaded_by,
-         any_value(uploaded_at) AS uploaded_at
+  SELECT upload_id, max(restaurant_id) AS restaurant_id, max(uploaded_by) AS uploaded_by,
+         max(uploaded_at) AS uploaded_at
   FROM pos_export_lines GROUP BY upload_id
 ),
 audit AS (

@@ -133,8 +133,8 @@ FROM parsed WHERE opened_at IS NOT NULL"""
 
 POS_UPLOAD_SUMMARY = f"""WITH {SALES_CTE},
 heads AS (
-  SELECT upload_id, any_value(restaurant_id) AS restaurant_id, any_value(source_file) AS source_file,
-         any_value(uploaded_at) AS uploaded_at, any_value(uploaded_by) AS uploaded_by, count(*) AS lines
+  SELECT upload_id, max(restaurant_id) AS restaurant_id, max(source_file) AS source_file,
+         max(uploaded_at) AS uploaded_at, max(uploaded_by) AS uploaded_by, count(*) AS lines
   FROM pos_export_lines GROUP BY upload_id
 ),
 k AS (SELECT * FROM cleaned WHERE product_name <> '' AND strpos(product_name, '===') = 0),

@@ -78,3 +78,20 @@ def tables(data_dir):
 def test_query_matches_reference_sql(spark, tables, query):
     base, con = tables
     assert diff(query(spark, base).toPandas(), con.sql(CASES[query]).df()) == []
+
+
+ODD_CASES = [sales.pos_ingest, sales.pos_upload_summary, sales.pos_parse_times, sales.mapping_worklist,
+             sales.product_mix, reports.traffic_report, reports.abc_revenue, reports.association_pairs,
+             surveys.response_scores, surveys.nps_report, operations.audit_append, operations.order_sheet]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_dir):
+    base = f"{data_dir}/odd"
+    return base, duck_connection(base)
+
+
+@pytest.mark.parametrize("query", ODD_CASES, ids=lambda f: f.__name__)
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_tables, query):
+    base, con = odd_tables
+    assert diff(query(spark, base).toPandas(), con.sql(CASES[query]).df()) == []
