@@ -4,12 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.operators import audit as au
 from comanda.operators import supply as sp
-from comanda.session import materialize
+from comanda.session import materialize, write_once
+from comanda.sources.tables import Tables
+
+# Audit action recorded for each accepted ledger command.
+ACTIONS = {"draft": "Save Order Draft", "submit": "Send Order", "ship": "Ship Order", "receive": "Receive Order"}
+
+
+def command_audit_rows(accepted: DataFrame, step: str, at=None) -> DataFrame:
+    """One audit row per accepted command (``seq``, ``order_id``, ``user_id``), keyed by the command's seq."""
+    when = F.current_timestamp() if at is None else F.lit(at)
+    return au.audit_rows(
+        accepted, F.col("seq"), F.col("user_id"), ACTIONS[step], "Order", F.col("order_id"),
+        F.format_string(f"{ACTIONS[step]}: order %d.", F.col("order_id")), when,
+    )
+
+
+def _write_batch(output: str, **tables) -> None:
+    for name, df in tables.items():
+        if df is not None:
+            write_once(df, f"{output}/{name}")
+
+
+def run_draft_replace(spark, base: str, drafts: DataFrame, output: str, at=None) -> DataFrame:
+    """Job: save a batch of drafts; writes new requisitions and items, rejects with reasons and audit rows."""
+    t = Tables(spark, base)
+    outcomes, reqs, items, rejects = sp.draft_replace(t.requisitions, t.requisition_items, drafts, at)
+    orders = sp.lookup_orders(reqs).select("restaurant_id", "order_date", F.col("id").alias("order_id"))
+    saved = (
+        drafts.join(outcomes.where(F.col("outcome") != "rejected"), ["restaurant_id", "order_date"])
+        .join(orders, ["restaurant_id", "order_date"])
+    )
+    w = F.max("seq").over(Window.partitionBy("restaurant_id", "order_date"))
+    saved = saved.withColumn("_last", w).where(F.col("seq") == F.col("_last"))
+    _write_batch(output, requisitions=reqs, requisition_items=items, rejects=rejects,
+                 audit_rows=command_audit_rows(saved, "draft", at))
+    return outcomes
+
+
+def run_submit(spark, base: str, commands: DataFrame, settings: DataFrame, output: str, at=None) -> DataFrame:
+    """Job: send drafts; writes the new requisitions, rejects and one audit row per accepted command."""
+    t = Tables(spark, base)
+    results, reqs, rejects = sp.requisitions_submit(t.requisitions, commands, settings, t.restaurants, at)
+    accepted = results.where("accepted").join(commands.select("seq", "user_id"), "seq")
+    _write_batch(output, requisitions=reqs, rejects=rejects, audit_rows=command_audit_rows(accepted, "submit", at))
+    return results
+
+
+def run_ship(spark, base: str, commands: DataFrame, output: str, at=None) -> DataFrame:
+    """Job: ship orders; writes new requisitions and items, rejects and audit rows."""
+    t = Tables(spark, base)
+    results, reqs, items, rejects = sp.requisitions_ship(
+        t.requisitions, t.requisition_items, t.restaurants, commands, at)
+    accepted = results.where("accepted").join(commands.select("seq", "user_id"), "seq")
+    _write_batch(output, requisitions=reqs, requisition_items=items, rejects=rejects,
+                 audit_rows=command_audit_rows(accepted, "ship", at))
+    return results
+
+
+def run_receive(spark, base: str, commands: DataFrame, output: str, at=None) -> DataFrame:
+    """Job: receive and close orders; writes new requisitions and items, rejects and audit rows."""
+    t = Tables(spark, base)
+    results, reqs, items, rejects = sp.requisitions_receive(t.requisitions, t.requisition_items, commands, at)
+    accepted = results.where("accepted").join(commands.select("seq", "user_id"), "seq")
+    _write_batch(output, requisitions=reqs, requisition_items=items, rejects=rejects,
+                 audit_rows=command_audit_rows(accepted, "receive", at))
+    return results
 
 
 def run_cycle(
@@ -29,22 +94,30 @@ def run_cycle(
     step with accepted and rejected counts and the audit rows it derived.
     """
     summary = []
-    outcomes, reqs, its, rejects = sp.draft_replace(requisitions, items, drafts(requisitions, items))
+    draft_cmds = drafts(requisitions, items)
+    outcomes, reqs, its, rejects = sp.draft_replace(requisitions, items, draft_cmds)
     reqs, its = materialize(reqs, "cycle-req"), materialize(its, "cycle-items")
-    saved = outcomes.where(F.col("outcome") != "rejected")
-    summary.append(("draft", saved.count(), rejects.count()))
-    results, reqs2, rej = sp.requisitions_submit(reqs, submits(reqs), eta, restaurants)
-    summary.append(("submit", results.where("accepted").count(), rej.count()))
+    saved = outcomes.where(F.col("outcome") != "rejected").count()
+    summary.append(("draft", saved, rejects.count(), saved))
+
+    cmds = submits(reqs)
+    results, reqs2, rej = sp.requisitions_submit(reqs, cmds, eta, restaurants)
+    accepted = results.where("accepted").join(cmds.select("seq", "user_id"), "seq")
+    n = accepted.count()
+    summary.append(("submit", n, rej.count(), command_audit_rows(accepted, "submit").count()))
     reqs2 = materialize(reqs2, "cycle-req")
-    results, reqs3, its3, rej = sp.requisitions_ship(reqs2, its, restaurants, shipments(reqs2, its))
-    summary.append(("ship", results.where("accepted").count(), rej.count()))
+
+    cmds = shipments(reqs2, its)
+    results, reqs3, its3, rej = sp.requisitions_ship(reqs2, its, restaurants, cmds)
+    accepted = results.where("accepted").join(cmds.select("seq", "user_id"), "seq")
+    n = accepted.count()
+    summary.append(("ship", n, rej.count(), command_audit_rows(accepted, "ship").count()))
     reqs3, its3 = materialize(reqs3, "cycle-req"), materialize(its3, "cycle-items")
-    results, reqs4, its4, rej = sp.requisitions_receive(reqs3, its3, receipts(reqs3, its3))
-    accepted = results.where("accepted")
-    summary.append(("receive", accepted.count(), rej.count()))
-    audit = au.audit_rows(accepted, F.col("seq"), F.lit(None), "Receive Order", "Order", F.col("order_id"),
-                          F.format_string("Order %d closed.", F.col("order_id")), F.current_timestamp())
+
+    cmds = receipts(reqs3, its3)
+    results, reqs4, its4, rej = sp.requisitions_receive(reqs3, its3, cmds)
+    accepted = results.where("accepted").join(cmds.select("seq", "user_id"), "seq")
+    n = accepted.count()
+    summary.append(("receive", n, rej.count(), command_audit_rows(accepted, "receive").count()))
     spark = requisitions.sparkSession
-    out = spark.createDataFrame(summary, "step string, accepted bigint, rejected bigint")
-    return out.withColumn("audit_rows", F.when(F.col("step") == "receive", F.lit(audit.count())).otherwise(
-        F.col("accepted")))
+    return spark.createDataFrame(summary, "step string, accepted bigint, rejected bigint, audit_rows bigint")

@@ -46,3 +46,28 @@ def test_audit_append_adds_nothing_on_rerun(spark, data_dir):
     assert first == operations.audit_append(spark, base).count()
     assert second == 0
     assert spark.read.parquet(log).count() == first
+
+
+def test_ledger_jobs_write_snapshots_rejects_and_audit(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from comanda.operators import settings as st
+    from comanda.plans import supply_cycle
+    from comanda.sources.tables import Tables
+
+    base = f"{data_dir}/sf0.01"
+    t = Tables(spark, base)
+    root = _scratch()
+    submits = t.requisitions.select(
+        F.col("id").alias("seq"), "restaurant_id", "order_date", F.lit(7).cast("long").alias("user_id"),
+        F.lit("sent").alias("restaurant_notes"),
+    )
+    eta = st.resolve_settings(t.companies, spark.createDataFrame([], "company_id bigint, setting_key string, "
+                                                                     "setting_value string"))
+    results = supply_cycle.run_submit(spark, base, submits, eta, f"{root}/submit")
+    accepted = results.where("accepted").count()
+    assert spark.read.parquet(f"{root}/submit/audit_rows").count() == accepted
+    assert spark.read.parquet(f"{root}/submit/rejects").count() == results.count() - accepted
+    new = spark.read.parquet(f"{root}/submit/requisitions")
+    assert new.count() == t.requisitions.count()
+    assert new.where("status = 'Draft'").count() == t.requisitions.where("status = 'Draft'").count() - accepted
