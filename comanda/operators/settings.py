@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.joins import bounded
+from comanda.session import write_once
 
 # Built-in defaults used when neither the tenant nor the global level gives a value.
 BUILT_IN_DEFAULTS = {"eta_days": "2", "default_language": "en"}
@@ -67,3 +68,10 @@ def settings_upsert(settings: DataFrame, changes: DataFrame) -> DataFrame:
         keys, F.col("company_id").eqNullSafe(F.col("_c")) & (F.col("setting_key") == F.col("_k")), "left_anti"
     )
     return untouched.select("company_id", "setting_key", "setting_value").unionByName(real)
+
+
+def write_settings_snapshot(settings: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+    """Apply ``changes`` and write the new settings table to ``output`` (a new location)."""
+    new = settings_upsert(settings, changes)
+    write_once(new, output)
+    return new

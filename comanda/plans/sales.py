@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.operators import audit as au
 from comanda.operators import ingest as ing
 from comanda.operators import mapping as mp
 from comanda.operators import mix as mx
@@ -102,6 +103,36 @@ def run_pos_ingest(spark: SparkSession, base: str, output: str) -> int:
     return spark.read.parquet(output).count()
 
 
+def run_replace_tickets(spark: SparkSession, snapshot: DataFrame, batch_raw: DataFrame, base: str, output: str) -> int:
+    """Job: merge a batch of raw uploads into a sales snapshot and write the result to ``output``.
+
+    ``snapshot`` is a stored sales table; ``batch_raw`` holds raw till lines of
+    the new uploads. Returns the number of batch lines imported (kept lines of
+    the batch that survive within it).
+    """
+    batch = ing.upload_lines(batch_raw, Tables(spark, base).restaurants)
+    merged = ing.replace_tickets(snapshot, batch)
+    write_once(merged, output, partition_by=["company_id"])
+    return ing.surviving_lines(batch).count()
+
+
+def run_mapping_upsert(spark: SparkSession, base: str, changes: DataFrame, output: str, at=None) -> DataFrame:
+    """Job: apply mapping edits; writes the new mappings snapshot and one audit row per tenant batch.
+
+    Returns the audit rows (one per tenant with changes).
+    """
+    new = mp.mapping_upsert(Tables(spark, base).pos_product_mappings, changes)
+    write_once(new, f"{output}/pos_product_mappings")
+    per_tenant = changes.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+    when = F.current_timestamp() if at is None else F.lit(at)
+    audit = au.audit_rows(
+        per_tenant, F.col("company_id"), F.lit(None), "Update Sales Mappings", "POSProductMapping", F.lit(None),
+        F.format_string("Updated %d product mappings.", F.col("n")), when,
+    )
+    write_once(audit, f"{output}/audit_rows")
+    return audit
+
+
 def restaurant_scope(df: DataFrame, restaurant_id: int | None) -> DataFrame:
     """Optional single-branch filter for any of the reports above."""
     return df if restaurant_id is None else df.where(F.col("restaurant_id") == restaurant_id)

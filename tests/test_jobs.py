@@ -71,3 +71,33 @@ def test_ledger_jobs_write_snapshots_rejects_and_audit(spark, data_dir):
     new = spark.read.parquet(f"{root}/submit/requisitions")
     assert new.count() == t.requisitions.count()
     assert new.where("status = 'Draft'").count() == t.requisitions.where("status = 'Draft'").count() - accepted
+
+
+def test_merge_jobs_write_new_snapshots(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from comanda.operators import settings as st
+    from comanda.sources.tables import Tables
+
+    base = f"{data_dir}/sf0.001"
+    t = Tables(spark, base)
+    root = _scratch()
+    raw = t.pos_export_lines
+    cut = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
+    sales.run_pos_ingest(spark, base, f"{root}/sales")
+    snapshot = spark.read.parquet(f"{root}/sales")
+    imported = sales.run_replace_tickets(spark, snapshot, raw.where(F.col("uploaded_at") >= cut), base, f"{root}/merged")
+    assert imported > 0
+    # Re-applying uploads the snapshot already holds leaves every ticket as it was.
+    assert spark.read.parquet(f"{root}/merged").where("order_ref != ''").count() == \
+        snapshot.where("order_ref != ''").count()
+    changes = t.pos_product_mappings.limit(3).select(
+        "company_id", "product_name", F.lit(None).cast("string").alias("alternative_name"),
+        F.lit("Platos").alias("category_name"), F.lit(True).alias("is_ignored"), F.col("id").alias("seq"))
+    audit = sales.run_mapping_upsert(spark, base, changes, f"{root}/mappings")
+    assert audit.count() == changes.select("company_id").distinct().count()
+    assert spark.read.parquet(f"{root}/mappings/pos_product_mappings").count() == t.pos_product_mappings.count()
+    settings = spark.createDataFrame([(None, "eta_days", "2")], "company_id bigint, setting_key string, setting_value string")
+    new = st.write_settings_snapshot(settings, spark.createDataFrame(
+        [(1, "eta_days", "4")], "company_id bigint, setting_key string, setting_value string"), f"{root}/settings")
+    assert spark.read.parquet(f"{root}/settings").count() == new.count() == 2
