@@ -72,3 +72,50 @@ def test_title_case_and_trim_follow_the_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(title_case(clean_text(F.col("s")))).collect()]
     assert got == [expected_title(_EDGE.sub("", v)) for v in values]
+
+
+def expected_time(raw):
+    import datetime
+
+    if raw is None:
+        return None
+    s = re.sub(" +", " ", raw)
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?", s)
+    if m:
+        y, mo, d = int(m.group(1)), int(m.group(2)), int(m.group(3))
+    else:
+        m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?", s)
+        if not m:
+            return None
+        d, mo, y = int(m.group(1)), int(m.group(2)), int(m.group(3))
+    try:
+        return datetime.datetime(y, mo, d, int(m.group(4)), int(m.group(5)), int(m.group(6) or 0))
+    except ValueError:
+        return None
+
+
+@st.composite
+def open_times(draw):
+    y = draw(st.sampled_from(["2025", "2026", "0999"]))
+    mo = draw(st.integers(0, 13))
+    d = draw(st.integers(0, 32))
+    h, mi, se = draw(st.integers(0, 25)), draw(st.integers(0, 61)), draw(st.integers(0, 61))
+    pad = draw(st.booleans())
+
+    def f(v):
+        return f"{v:02d}" if pad else str(v)
+
+    date = draw(st.sampled_from([f"{y}-{f(mo)}-{f(d)}", f"{f(d)}/{f(mo)}/{y}"]))
+    clock = draw(st.sampled_from([f"{f(h)}:{f(mi)}:{f(se)}", f"{f(h)}:{f(mi)}", f"{f(h)}:{f(mi)}:{f(se)}.5"]))
+    sep = draw(st.sampled_from([" ", "  ", "T", ""]))
+    return date if sep == "" else date + sep + clock
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(open_times(), min_size=1, max_size=60))
+def test_open_time_parsing_follows_the_layouts(spark, values):
+    from comanda.functions.times import parse_open_time
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(parse_open_time(F.col("s"))).collect()]
+    assert got == [expected_time(v) for v in values]
