@@ -16,9 +16,12 @@ ORDER_SHEET = """WITH pairs AS (
 ),
 orders AS (SELECT p.*, r.status, r.delivery_date FROM pairs p JOIN requisitions r ON r.id = p.order_id),
 last_item AS (
-  SELECT order_id, product_id, arg_max(current_inventory, id) AS current_inventory,
-         arg_max(required_quantity, id) AS required_quantity, arg_max(edited_by_id, id) AS edited_by_id
-  FROM requisition_items GROUP BY order_id, product_id
+  SELECT order_id, product_id, item.ci AS current_inventory, item.rq AS required_quantity, item.e AS edited_by_id
+  FROM (
+    SELECT order_id, product_id,
+           arg_max({'ci': current_inventory, 'rq': required_quantity, 'e': edited_by_id}, id) AS item
+    FROM requisition_items GROUP BY order_id, product_id
+  )
 )
 SELECT o.restaurant_id, o.order_date, p.id AS product_id, p.sku, p.name AS product_name, p.group_id,
        i.current_inventory, i.required_quantity, u.username AS edited_by, o.status, o.delivery_date
@@ -46,6 +49,29 @@ FROM requisitions r
 WHERE r.status = 'Draft' AND NOT EXISTS (
   SELECT 1 FROM requisition_items i WHERE i.order_id = r.id AND coalesce(i.required_quantity, 0) > 0)"""
 
+PENDING_REQUIREMENTS = """WITH needed AS (
+  SELECT i.order_id, list({'item_id': i.id, 'sku': p.sku, 'product_name': p.name, 'unit_measure': p.unit_measure,
+                           'required_quantity': i.required_quantity, 'current_inventory': i.current_inventory}
+                          ORDER BY i.id) AS items
+  FROM requisition_items i LEFT JOIN products p ON p.id = i.product_id
+  WHERE i.required_quantity > 0 GROUP BY i.order_id
+)
+SELECT rs.production_plant_id AS plant_id, r.id AS order_id, r.restaurant_id, rs.name AS restaurant_name, r.order_date,
+       r.restaurant_notes, u.username AS submitted_by, n.items
+FROM requisitions r
+JOIN restaurants rs ON rs.id = r.restaurant_id AND rs.production_plant_id IS NOT NULL
+JOIN needed n ON n.order_id = r.id
+LEFT JOIN app_users u ON u.id = r.submitted_by_id
+WHERE r.status = 'Submitted'"""
+
+SHIPMENTS_TO_RECEIVE = """SELECT r.id AS order_id, r.restaurant_id, r.order_date, r.production_notes, u.username AS shipped_by,
+       coalesce((SELECT list({'item_id': i.id, 'product_id': i.product_id, 'sku': p.sku, 'product_name': p.name,
+                              'shipped_quantity': coalesce(i.shipped_quantity, 0)} ORDER BY i.id)
+                 FROM requisition_items i LEFT JOIN products p ON p.id = i.product_id WHERE i.order_id = r.id),
+                []) AS items
+FROM requisitions r LEFT JOIN app_users u ON u.id = r.shipped_by_id
+WHERE r.status = 'Shipped'"""
+
 PLANT_RESTAURANT_COUNTS = """SELECT p.id, p.name, p.company_id, p.is_active,
        (SELECT count(*) FROM restaurants r WHERE r.production_plant_id = p.id) AS restaurant_count
 FROM production_plants p"""

@@ -53,6 +53,8 @@ CASES = {
     surveys.nps_report: surveys_sql.NPS_REPORT,
     operations.requisition_summary: operations_sql.REQUISITION_SUMMARY,
     operations.order_sheet: operations_sql.ORDER_SHEET,
+    operations.pending_requirements: operations_sql.PENDING_REQUIREMENTS,
+    operations.shipments_to_receive: operations_sql.SHIPMENTS_TO_RECEIVE,
     operations.draft_lines_clean: operations_sql.DRAFT_LINES_CLEAN,
     operations.plant_restaurant_counts: operations_sql.PLANT_RESTAURANT_COUNTS,
     operations.restaurant_directory: operations_sql.RESTAURANT_DIRECTORY,
