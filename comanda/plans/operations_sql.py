@@ -72,6 +72,24 @@ SHIPMENTS_TO_RECEIVE = """SELECT r.id AS order_id, r.restaurant_id, r.order_date
 FROM requisitions r LEFT JOIN app_users u ON u.id = r.shipped_by_id
 WHERE r.status = 'Shipped'"""
 
+REQUISITION_HISTORY = """SELECT r.id AS order_id, r.order_date, r.delivery_date, r.status, r.restaurant_id,
+       coalesce(rs.name, 'Unknown') AS restaurant_name, rs.company_id, c.name AS company_name,
+       us.username AS submitted_by, uh.username AS shipped_by, ur.username AS received_by,
+       r.restaurant_notes, r.production_notes, r.receiving_notes,
+       coalesce((SELECT list({'item_id': i.id, 'product_id': i.product_id, 'sku': p.sku, 'product_name': p.name,
+                              'unit_measure': p.unit_measure, 'current_inventory': i.current_inventory,
+                              'required_quantity': i.required_quantity,
+                              'shipped_quantity': coalesce(i.shipped_quantity, 0),
+                              'received_quantity': coalesce(i.received_quantity, 0)} ORDER BY i.id)
+                 FROM requisition_items i LEFT JOIN products p ON p.id = i.product_id WHERE i.order_id = r.id),
+                []) AS items
+FROM requisitions r
+LEFT JOIN restaurants rs ON rs.id = r.restaurant_id
+LEFT JOIN companies c ON c.id = rs.company_id
+LEFT JOIN app_users us ON us.id = r.submitted_by_id
+LEFT JOIN app_users uh ON uh.id = r.shipped_by_id
+LEFT JOIN app_users ur ON ur.id = r.received_by_id"""
+
 PLANT_RESTAURANT_COUNTS = """SELECT p.id, p.name, p.company_id, p.is_active,
        (SELECT count(*) FROM restaurants r WHERE r.production_plant_id = p.id) AS restaurant_count
 FROM production_plants p"""

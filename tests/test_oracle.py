@@ -54,6 +54,7 @@ CASES = {
     operations.requisition_summary: operations_sql.REQUISITION_SUMMARY,
     operations.order_sheet: operations_sql.ORDER_SHEET,
     operations.pending_requirements: operations_sql.PENDING_REQUIREMENTS,
+    operations.requisition_history: operations_sql.REQUISITION_HISTORY,
     operations.shipments_to_receive: operations_sql.SHIPMENTS_TO_RECEIVE,
     operations.draft_lines_clean: operations_sql.DRAFT_LINES_CLEAN,
     operations.plant_restaurant_counts: operations_sql.PLANT_RESTAURANT_COUNTS,
