@@ -10,6 +10,8 @@ the whole text, and so are those between, which come from the window.
 from __future__ import annotations
 
 import functools
+import os
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,10 +26,10 @@ from tokenizers import Tokenizer
 LEAF_CHARS = 65_536
 #: Characters on each side of a join in the first window; each next window has twice as many.
 FIRST_WINDOW = 256
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 200_000
-#: Texts decoded in one call.
-DECODED_AT_ONCE = 64
+#: Distinct words whose ids a worker process remembers.
+REMEMBERED_WORDS = 400_000
+#: Texts in one batch of results.
+RETURNED_AT_ONCE = 64
 
 ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 
@@ -44,6 +46,7 @@ class Node(NamedTuple):
 @functools.lru_cache(maxsize=2)
 def load(vocabulary: str) -> Tokenizer:
     """The tokenizer of a vocabulary file's content, without truncation or padding."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -104,48 +107,58 @@ def join_tree(tokenizer: Tokenizer, nodes: list[Node]) -> Node:
     return nodes[0]
 
 
-def encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII white space only separates words, so that each word has the same ids in any text."""
+def keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII white space only separates words: each has the same ids, and decodes to the same, in any text."""
     words = ["Ab", "c,", "'s", "12", "é!"]
     ids = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-    return all(
+    decoded = [tokenizer.decode(x, skip_special_tokens=False) for x in ids]
+    return tokenizer.decode(sum(ids, []), skip_special_tokens=False) == " ".join(decoded) and all(
         tokenizer.encode(space + space.join(words) + space, add_special_tokens=False).ids == sum(ids, [])
         for space in (" ", "\n", "\t \r\n", "\v\f")
     )
 
 
 class TextEncoder:
-    """Encodes texts, and encodes a word only once if the tokenizer allows it."""
+    """Encodes and decodes texts. If the tokenizer keeps words apart, the first words met are handled only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.by_word = encodes_words_alone(tokenizer)
-        self.known: dict[bytes, bytes] = {}
+        self.by_word = keeps_words_apart(tokenizer)
+        self.known: dict[bytes, tuple[bytes, str]] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def decode(self, ids: bytes) -> str:
+        return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+    def _handle(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        numbers = [x.ids for x in encoded]
+        decoded = self.tokenizer.decode_batch(numbers, skip_special_tokens=False)
+        return [(array("I", x).tobytes(), y) for x, y in zip(numbers, decoded, strict=True)]
+
+    def handle(self, text: str) -> tuple[bytes, str]:
+        """The ids as little-endian unsigned 32-bit integers, and what they decode to."""
         if not self.by_word:
-            return self._encode([text])[0]
+            return self._handle([text])[0]
+        known, found = self.known, {}
         words = text.encode().split()  # bytes are split at ASCII white space only
-        if new := list({w for w in words if w not in self.known}):
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode([w.decode() for w in new]), strict=True))
-        return b"".join([self.known[w] for w in words])
+        if new := list({w for w in words if w not in known}):
+            found = dict(zip(new, self._handle([w.decode() for w in new]), strict=True))
+            if len(known) < REMEMBERED_WORDS:
+                known.update(found)
+        parts = [known.get(w) or found[w] for w in words]
+        return b"".join([ids for ids, _ in parts]), " ".join([decoded for ids, decoded in parts if ids])
+
 
+@functools.lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, with the words that it knows."""
+    return TextEncoder(load(vocabulary))
 
-def _rows(tokenizer: Tokenizer, doc_ids: pa.Array, ids: list[bytes]) -> Iterator[pa.RecordBatch]:
-    for k in range(0, len(ids), DECODED_AT_ONCE):
-        some = ids[k : k + DECODED_AT_ONCE]
-        numbers = [np.frombuffer(x, dtype="<u4").tolist() for x in some]
-        decoded = [tokenizer.decode(x, skip_special_tokens=False) for x in numbers]
-        columns = [doc_ids.slice(k, len(some)), pa.array(map(len, numbers), pa.int64()), pa.array(some, pa.binary()), pa.array(decoded, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
+
+def _batch(doc_ids: pa.Array, handled: list[tuple[bytes, str]]) -> pa.RecordBatch:
+    ids, decoded = zip(*handled, strict=True)
+    columns = [doc_ids, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
 
 
 def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -159,11 +172,11 @@ def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Da
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(load(model.value))
+        encoder = encoder_of(model.value)
         for batch in batches:
-            for k in range(0, batch.num_rows, DECODED_AT_ONCE):
-                part = batch.slice(k, DECODED_AT_ONCE)
-                yield from _rows(encoder.tokenizer, part["doc_id"], [encoder.encode(x.as_py()) for x in part["text"]])
+            for k in range(0, batch.num_rows, RETURNED_AT_ONCE):
+                part = batch.slice(k, RETURNED_AT_ONCE)
+                yield _batch(part["doc_id"], [encoder.handle(x.as_py()) for x in part["text"]])
 
     def leaf(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load(model.value)
@@ -176,14 +189,15 @@ def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Da
                 })
 
     def tree(leaves: pa.Table) -> pa.Table:
-        tokenizer = load(model.value)
+        encoder = encoder_of(model.value)
         leaves = leaves.sort_by("leaf_no")
         nodes = [
             Node(x["text"], np.frombuffer(x["ids"], "<u4"), np.frombuffer(x["starts"], "<i8"), np.frombuffer(x["ends"], "<i8"))
             for x in leaves.select(["text", "ids", "starts", "ends"]).to_pylist()
         ]
         doc_id = leaves["doc_id"].combine_chunks().slice(0, 1)
-        return pa.Table.from_batches(_rows(tokenizer, doc_id, [join_tree(tokenizer, nodes).ids.tobytes()]))
+        ids = join_tree(encoder.tokenizer, nodes).ids.tobytes()
+        return pa.Table.from_batches([_batch(doc_id, [(ids, encoder.decode(ids))])])
 
     is_long = F.char_length("text") > leaf_chars
     leaves = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}"), F.lit(0)))
