@@ -186,7 +186,7 @@ def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Da
                 yield pd.DataFrame({
                     "row_no": [row.row_no], "doc_id": [row.doc_id], "leaf_no": [row.leaf_no], "text": [row.text],
                     "ids": [node.ids.tobytes()], "starts": [node.starts.tobytes()], "ends": [node.ends.tobytes()],
-                })
+                })
 
     def tree(leaves: pa.Table) -> pa.Table:
         encoder = encoder_of(model.value)

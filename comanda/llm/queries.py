@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, mixing
+from comanda.llm import bpe, mixing, quality, rules, secrets, topk
 from comanda.llm.tables import read
 
 
@@ -26,3 +26,35 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     return mixing.mix(read(spark, base, "documents"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds, a digest of their places, and all places."""
+    found = secrets.scan(read(spark, base, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base_spans = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    return found.select("row.doc_id", *map(count, kinds), F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, by a model trained on the documents that aren't held out."""
+    docs = read(spark, base, "documents")
+    model = quality.train(docs, read(spark, base, "labels"))
+    scored = docs.select("doc_id", quality.held_out().alias("held_out"), quality.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Measurements of every document, whether it fails the base policy, and whether the current policy keeps it."""
+    base_failed = ~rules.passes("base")
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = ~base_failed & rules.passes()
+    return rules.ledger(read(spark, base, "documents")).select(*columns, base_failed.alias("base_failed"), kept.alias("kept"), "failures")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, base, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"))
