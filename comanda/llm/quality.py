@@ -19,7 +19,7 @@ from comanda.llm.rules import repeated_window_words
 
 #: About so many trusted documents, and as many unlabelled ones, are used for training.
 SAMPLE_ROWS = 8_000
-STEPS, RATE, DECAY = 300, 0.05, 0.01
+STEPS, RATE, DECAY = 600, 0.05, 1e-3
 #: Documents with this score or more are predicted to be good.
 THRESHOLD = 0.7
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, mixing, quality, rules, secrets, topk
+from comanda.llm import bpe, mixing, near_duplicates, quality, rules, secrets, topk
 from comanda.llm.tables import read
 
 
@@ -58,3 +58,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read(spark, base, "embeddings")
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The class of exact and near copies that every document belongs to."""
+    return near_duplicates.duplicate_classes(read(spark, base, "documents"))

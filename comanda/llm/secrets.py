@@ -121,13 +121,13 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every document as ``row``, with ``secrets``: its matches in order of start, then of the rules.
 
     A secret has ``kind``, ``start`` and ``end`` (exclusive), in code points; matches of one rule don't overlap, those
-    of different rules may. Null and empty texts have none. Texts are indexed by a hash, so null and repeated ids
-    do no harm, and texts that share a hash are at worst searched in vain.
+    of different rules may. Null and empty texts have none. Documents are indexed by a hash of id and text, so null and repeated ids
+    do no harm, copies spread over all tasks, and documents that share a hash are at worst searched in vain.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(text))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(text, "row.doc_id"))
     kinds = F.lit(None).cast("array<string>")
     if indexed:
         trigrams = sorted({t for query in indexed.values() for s in query for t in s})
