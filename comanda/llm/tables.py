@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,17 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the folder that ``spark.checkpoint.dir`` names and read it from there.
+    """Store ``df`` as a table in the folder that ``spark.checkpoint.dir`` names, and read it from there.
 
-    Later jobs then neither recompute it nor depend on the executors that made it, and Spark removes the files when
-    the DataFrame is no longer used and ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. A session
-    without that setting runs on one machine, so it gets a new temporary folder.
+    Later jobs then neither recompute it nor depend on the executors that made it. Unlike ``DataFrame.checkpoint``,
+    this gives the optimizer the true size; loops would otherwise multiply its estimates without end. The files lie in
+    the session's own subfolder, to be removed with it. A session without that setting runs on one machine, so it gets
+    a new temporary folder.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    path = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
