@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, mixing, near_duplicates, quality, rules, secrets, topk
+from comanda.llm import bpe, mixing, near_duplicates, passages, quality, rules, secrets, topk
 from comanda.llm.tables import read
 
 
@@ -63,3 +63,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of exact and near copies that every document belongs to."""
     return near_duplicates.duplicate_classes(read(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document when all passages that occur earlier are removed."""
+    found = passages.without_repeats(read(spark, base, "documents"))
+    n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_bytes", n_removed, n_spans, F.sha2("kept", 256).alias("kept_sha256"))
