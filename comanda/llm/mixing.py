@@ -84,3 +84,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = M
     rest = budget - epochs * F.col("source_size") - F.col("start") - (F.sum("size").over(in_slice) - F.col("size"))
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return placed.join(starts, ["source_no", "slice"]).select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents of a mix, with their columns: as many copies of each as :func:`mix` takes.
+
+    The document at the end of a source's budget is cut after its last word within it. Documents that the mix doesn't
+    take are left out. Rows with equal ids and sizes are taken equally often.
+    """
+    amounts = mix(docs, **options).groupBy("doc_id", "size").agg(F.max("taken").alias("taken")).where("taken > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), word_count("text").alias("words"))
+    taken = rows.join(amounts, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("words") == F.col("size")))
+    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    left = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    words = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
+    text = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left), "")).otherwise(F.col("row.text"))
+    return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -127,9 +127,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     differing = checkpoint(firsts.groupBy("file").agg(F.count("*").alias("n"), F.max("again").alias("any")).where("n > 1 OR any = 1").select("file"))
     compared = firsts.join(differing, "file").select("first.doc", "first.start", "size")
     by_doc = lambda spans: spans.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
-    windows = texts.join(checkpoint(by_doc(compared)), "doc").select("doc", "text", "parts")
+    columns = ["doc_id", "doc", "text", "parts"]  # the same in both joins, so the texts are shuffled once
+    windows = texts.join(checkpoint(by_doc(compared)), "doc").select(columns)
     windows = windows.mapInArrow(_windows, "window long, doc long, start long, size long, later boolean")
     rank = F.rank().over(Window.partitionBy("window").orderBy("doc", "start"))
     repeated = windows.withColumn("rank", rank).where("later OR rank > 1").select("doc", "start", "size")
-    cut = texts.join(by_doc(copies.unionByName(repeated)), "doc", "left").select("doc_id", "text", "parts")
+    cut = texts.join(by_doc(copies.unionByName(repeated)), "doc", "left").select(columns)
     return cut.mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

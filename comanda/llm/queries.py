@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, mixing, near_duplicates, passages, quality, rules, secrets, topk
+from comanda.llm import bpe, licenses, mixing, near_duplicates, passages, quality, rules, secrets, topk
 from comanda.llm.tables import read
 
 
@@ -71,3 +71,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     n_spans = F.size("removed").cast("long").alias("n_spans")
     return found.select("doc_id", "n_bytes", n_removed, n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = read(spark, base, "documents")
+    return licenses.notices(docs, licenses.train(docs))

@@ -1,20 +1,55 @@
-"""The corpus pipeline: from raw documents to token ids, one stage after another."""
+"""The corpus pipeline: from raw documents to token ids, one stage after another.
+
+Each stage gets the session, the documents that the stage before kept, and the folder of the stored tables. All but the
+last return documents with the same columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from comanda.llm import bpe
+from comanda.llm import bpe, mixing, near_duplicates, quality, secrets
 from comanda.llm.queries import word_bpe_vocabulary
 from comanda.llm.tables import checkpoint, read
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    model = quality.train(docs, read(spark, sf_dir, "labels"))
+    return docs.where(quality.score("text", model) >= quality.THRESHOLD)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each class of near duplicates, and documents without an id."""
+    classes = near_duplicates.duplicate_classes(docs)
+    others = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("other")).distinct()
+    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a mark."""
+    text = secrets.redacted(F.col("row.text"), F.col("secrets"))
+    return secrets.scan(docs).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that each source gets its share of words."""
+    return mixing.mixed_documents(docs)
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
     return bpe.encode(docs, word_bpe_vocabulary())
 
 
-STAGES = [("BPE encoding and decoding", encode)]
+STAGES = [
+    ("quality classifier", keep_good),
+    ("MinHash near-dedup", keep_one_of_each),
+    ("secret scans", redact_secrets),
+    ("mixing sources", mix_sources),
+    ("BPE encoding", encode),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
