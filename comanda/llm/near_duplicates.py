@@ -4,9 +4,10 @@ Texts are compared as sets of five-word shingles, weighted by how often a shingl
 in the corpus. Samples are drawn so that two texts share one with a probability equal to their weighted Jaccard
 similarity. Bands of several samples put likely duplicates into buckets, and an exact comparison decides.
 
-Within a bucket, everything is compared with the first document. Where that leaves documents of different classes,
-the next ones are compared with all that follow them and belong to other classes, until none is left to compare. So no
-link is lost, and a large group of duplicates costs one comparison for each member, not one for each pair.
+Within a bucket, everything is compared with the first document. That settles groups of duplicates, at the cost of one
+comparison for each member, not one for each pair. Buckets that still hold different classes mostly hold texts with a
+common passage. Their documents get new buckets from longer bands, which such texts seldom share. There the next ones
+are compared with all that follow them and belong to other classes, until none is left to compare.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.llm.components import components
@@ -24,9 +25,11 @@ from comanda.llm.tables import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Samples of a text, and those that make a band: band j has the samples j + step, modulo their number.
-SAMPLES = 32
-BAND_STEPS = (0, 1, 4, 9, 11)
+#: Samples of a text, and those that make a band: band j has the samples j + step, modulo their number. Two texts with
+#: the least similarity share no band in about one case of a thousand.
+SAMPLES, BAND_STEPS = 32, (0, 1, 4, 9, 11)
+#: The same for documents that the first buckets leave in different classes.
+LONG_SAMPLES, LONG_BAND_STEPS = 96, (0, 1, 4, 9, 15, 22, 32, 34)
 #: Shingles for which samples are drawn at a time, which bounds the memory for a long text.
 SHINGLES_AT_ONCE = 4_096
 #: Document frequencies are counted by a hash of the shingle with so many values. Shingles that share a value add to
@@ -129,25 +132,64 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _links(buckets: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
-    """Links that join all similar texts which share a bucket (``band``, ``node``), though not each two directly."""
-    links, left, pivots = None, buckets.withColumn("component", F.col("node")), 1
-    while True:
-        order = Window.partitionBy("band").orderBy("node")
-        first = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        first = checkpoint(first.select("band", F.col("node").alias("b"), F.col("component").alias("of")))
-        pairs = left.join(first, "band").where("node > b AND component <> of").select(F.col("node").alias("a"), "b").distinct()
-        found = _linked(checkpoint(pairs), texts, rarity, least)
-        links = checkpoint(found if links is None else links.unionByName(found))
-        groups = checkpoint(components(links))
-        done = checkpoint(first.groupBy("band").agg(F.max("b").alias("done")))
-        left = left.drop("component").join(done, "band").where("node > done").drop("done").join(groups, "node", "left")
-        left = checkpoint(left.select("band", "node", F.coalesce("component", "node").alias("component")))
-        mixed_bands = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = checkpoint(left.join(checkpoint(mixed_bands.select("band")), "band"))
-        if left.isEmpty():
-            return groups
+def _bands(text: str | Column, rarity, number: int = SAMPLES, steps: tuple[int, ...] = BAND_STEPS) -> Column:
+    """The bands of a text, none if it has no words."""
+
+    def each(text: str) -> np.ndarray:
+        keys, counts = shingles(text)
+        if not len(keys):
+            return np.zeros(0, np.int64)
+        drawn = samples(keys, weights(keys, counts, rarity.value), number)
+        band = np.arange(number, dtype=np.uint64)
+        for step in steps:
+            band = mixed(band + np.roll(drawn, -step))
+        return band.view(np.int64)
+
+    return F.arrow_udf(lambda texts: pa.array([each(x.as_py()) for x in texts], pa.list_(pa.int64())), "array<long>")(text)
+
+
+def _in_buckets(banded: DataFrame) -> DataFrame:
+    """``band`` and ``node`` of the bands that several nodes share, from ``node`` and ``bands``."""
+    rows = banded.select("node", F.explode("bands").alias("band"))
+    shared = checkpoint(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
+    return checkpoint(rows.join(shared, "band").distinct())
+
+
+def _compared(left: DataFrame, pivots: int, links: DataFrame | None, texts: DataFrame, rarity, least: float) -> tuple[DataFrame, ...]:
+    """Compare the first nodes of each band with those after them: all links, their components, and what is left.
+
+    ``left`` has ``band``, ``node`` and ``component``. Left are the later nodes of bands where they differ in component.
+    """
+    order = Window.partitionBy("band").orderBy("node")
+    first = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
+    first = checkpoint(first.select("band", F.col("node").alias("b"), F.col("component").alias("of")))
+    pairs = left.join(first, "band").where("node > b AND component <> of").select(F.col("node").alias("a"), "b").distinct()
+    found = _linked(checkpoint(pairs), texts, rarity, least)
+    links = checkpoint(found if links is None else links.unionByName(found))
+    groups = checkpoint(components(links))
+    done = checkpoint(first.groupBy("band").agg(F.max("b").alias("done")))
+    rest = left.drop("component").join(done, "band").where("node > done").drop("done")
+    rest = checkpoint(_with_component(rest, groups))
+    differ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return links, groups, checkpoint(rest.join(checkpoint(differ.select("band")), "band"))
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _groups(buckets: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """The components of similar texts among those that share a bucket (``band``, ``node``)."""
+    links, groups, left = _compared(buckets.withColumn("component", F.col("node")), 1, None, texts, rarity, least)
+    if left.isEmpty():
+        return groups
+    again = texts.join(checkpoint(left.select("node").distinct()), "node")
+    left = _with_component(_in_buckets(again.select("node", _bands("text", rarity, LONG_SAMPLES, LONG_BAND_STEPS).alias("bands"))), groups)
+    pivots = 1
+    while not left.isEmpty():
+        links, groups, left = _compared(left, pivots, links, texts, rarity, least)
         pivots *= 4
+    return groups
 
 
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -160,29 +202,13 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(rows))
 
-    def bands(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            keys, counts = shingles(text.as_py())
-            if not len(keys):
-                found.append([])
-                continue
-            drawn = samples(keys, weights(keys, counts, rarity.value))
-            band = np.arange(SAMPLES, dtype=np.uint64)
-            for step in BAND_STEPS:
-                band = mixed(band + np.roll(drawn, -step))
-            found.append(band.view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
-
     known = rows.where("doc_id IS NOT NULL")
-    signed = checkpoint(known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.arrow_udf(bands, "array<long>")("text").alias("bands")))
+    signed = checkpoint(known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), _bands("text", rarity).alias("bands")))
     firsts = checkpoint(signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    banded = firsts.select("node", F.explode("bands").alias("band"))
-    shared = checkpoint(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
-    buckets = checkpoint(banded.join(shared, "band").distinct())
+    buckets = _in_buckets(firsts)
     nodes = checkpoint(buckets.select("node").distinct())
     texts = checkpoint(known.join(nodes, F.col("doc_id") == F.col("node")).select("node", "text"))
-    groups = _links(buckets, texts, rarity, least)
+    groups = _groups(buckets, texts, rarity, least)
     same_text = signed.select("doc_id", "digest").join(firsts.select("digest", "node"), "digest").select("doc_id", "node")
     return same_text.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id")).unionByName(
         rows.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
