@@ -126,11 +126,6 @@ def scope_baskets(mapped: DataFrame, key: str = "name") -> DataFrame:
     return branch.unionByName(total)
 
 
-# Tickets with more distinct keys than this are never expanded into all their
-# pairs (the blank-ref pseudo-ticket can hold a whole menu).
-LARGE_TICKET_KEYS = 200
-
-
 def _self_pairs(rows: DataFrame, group: list, item: str) -> DataFrame:
     """(group..., p1, p2) for every two different ``item`` values sharing ``group``, p1 < p2."""
     left = rows.select(*group, F.col(item).alias("p1"))
@@ -138,56 +133,30 @@ def _self_pairs(rows: DataFrame, group: list, item: str) -> DataFrame:
     return left.join(right, group).where(F.col("p1") < F.col("p2"))
 
 
-def ticket_key_sets(mapped: DataFrame, key: str = "name") -> DataFrame:
-    """Each scope's tickets as distinct ``(company_id, scope, order_ref, name)`` rows with the set's size ``_n``."""
-    b = scope_baskets(mapped, key)
-    return b.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SCOPE, "order_ref")))
-
+def pair_counts(baskets: DataFrame, min_count: int = 2) -> DataFrame:
+    """Tickets per unordered pair of distinct keys (p1 < p2) from :func:`scope_baskets`, counts >= ``min_count``.
 
-def pair_counts(sized: DataFrame, min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS) -> DataFrame:
-    """Tickets per unordered pair of distinct keys (p1 < p2) from :func:`ticket_key_sets`, counts >= ``min_count``.
-
-    Exact and output-sensitive: pairs are emitted only inside tickets of at
-    most ``large_ticket`` keys. A larger ticket adds its count to those
-    candidate pairs through two membership joins, and a pair seen only in
-    large tickets (it needs two of them to reach ``min_count``) is found among
-    the keys that two large tickets share. No cap on pairs.
+    Lines without a ticket number form one pseudo-ticket per scope, which can
+    hold a whole menu. It adds at most 1 to a pair, so unless single
+    occurrences are asked for, it only counts for pairs that a real ticket has
+    too, and is never expanded into its own pairs.
     """
-    ticket = [*SCOPE, "order_ref"]
-    small = sized.where(F.col("_n") <= large_ticket).drop("_n")
-    large = sized.where(F.col("_n") > large_ticket).drop("_n")
-
-    from_small = _self_pairs(small, ticket, "name").groupBy(*SCOPE, "p1", "p2").agg(
-        F.count(F.lit(1)).alias("_small")
-    )
-    # Keys shared by two large tickets of a scope, then the pairs inside each shared set.
-    shared = (
-        large.select(*SCOPE, F.col("order_ref").alias("t1"), "name")
-        .join(large.select(*SCOPE, F.col("order_ref").alias("t2"), "name"), [*SCOPE, "name"])
-        .where(F.col("t1") < F.col("t2"))
-    )
-    only_large = _self_pairs(shared, [*SCOPE, "t1", "t2"], "name").select(*SCOPE, "p1", "p2")
-    candidates = from_small.select(*SCOPE, "p1", "p2").unionByName(only_large).distinct()
-    in_large = (
-        candidates.join(large.select(*SCOPE, "order_ref", F.col("name").alias("p1")), [*SCOPE, "p1"])
-        .join(large.select(*SCOPE, "order_ref", F.col("name").alias("p2")), [*SCOPE, "order_ref", "p2"], "left_semi")
-        .groupBy(*SCOPE, "p1", "p2")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_large"), F.lit(0))
-    return (
-        candidates.join(from_small, [*SCOPE, "p1", "p2"], "left")
-        .join(in_large, [*SCOPE, "p1", "p2"], "left")
-        .select(*SCOPE, "p1", "p2", total.cast("long").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
-
-
-def pair_cooccurrence(
-    mapped: DataFrame, key: str = "name", min_count: int = 2, large_ticket: int = LARGE_TICKET_KEYS
-) -> DataFrame:
+    blank = F.col("order_ref") == ""
+    expanded = baskets.where(~blank) if min_count > 1 else baskets
+    pairs = _self_pairs(expanded, [*SCOPE, "order_ref"], "name").groupBy(*SCOPE, "p1", "p2").agg(F.count(F.lit(1)).alias("count"))
+    if min_count > 1:
+        menu = baskets.where(blank)
+        for side in ("p1", "p2"):
+            held = menu.select(*SCOPE, F.col("name").alias(side), F.lit(1).alias(f"_{side}"))
+            pairs = pairs.join(held, [*SCOPE, side], "left")
+        in_both = F.when(F.col("_p1").isNotNull() & F.col("_p2").isNotNull(), 1).otherwise(0)
+        pairs = pairs.withColumn("count", F.col("count") + in_both)
+    return pairs.select(*SCOPE, "p1", "p2", F.col("count").cast("long").alias("count")).where(F.col("count") >= min_count)
+
+
+def pair_cooccurrence(mapped: DataFrame, key: str = "name", min_count: int = 2) -> DataFrame:
     """Tickets per unordered pair of distinct keys per scope, keeping counts >= ``min_count`` (see :func:`pair_counts`)."""
-    return pair_counts(ticket_key_sets(mapped, key), min_count, large_ticket)
+    return pair_counts(scope_baskets(mapped, key), min_count)
 
 
 def rank_classes(revenue_by_name: DataFrame, scope_cols=("scope",)) -> DataFrame:

@@ -41,7 +41,7 @@ def portfolio_sections(mapped: DataFrame) -> dict[str, DataFrame]:
         "abc_revenue": abc_rev,
         "abc_quantity": pf.abc_classes(totals, "quantity"),
         "shortlist": pf.abc_shortlist(abc_rev),
-        "pairs": pf.pair_counts(materialize(pf.ticket_key_sets(mapped), "ticket-keys")),
+        "pairs": pf.pair_counts(materialize(pf.scope_baskets(mapped), "ticket-keys")),
     }
 
 

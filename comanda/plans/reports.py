@@ -110,8 +110,8 @@ def abc_shortlist(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Pairs per tenant and restaurant; the ticket key sets are written once and read by every branch."""
-    sized = materialize(pf.ticket_key_sets(inputs.mapped(spark, base)), "ticket-keys")
-    return pf.pair_counts(sized)
+    baskets = materialize(pf.scope_baskets(inputs.mapped(spark, base)), "ticket-keys")
+    return pf.pair_counts(baskets)
 
 
 # Market basket (mapped lines with a non-blank ticket, all dates).

@@ -21,7 +21,7 @@ def _one(spark, rows, schema, expr):
     "raw,expected",
     [
         ("coca-cola", "Coca-Cola"),
-        ("coke 350ml", "Coke 350Ml"),
+        ("soda 33cl", "Soda 33Cl"),
         ("JUGO PIÑA", "Jugo Piña"),
         ("Pan.Sour.Doug.Trigo", "Pan.Sour.Doug.Trigo"),
         ("agua  de  mora", "Agua  De  Mora"),

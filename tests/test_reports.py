@@ -1,11 +1,12 @@
 """Golden values for traffic, mix, portfolio and basket reports on a small hand-built example.
 
-Four tickets in three restaurants of one tenant, nine lines (made up for the test):
+Four tickets of a noodle bar with three branches, invented for this test. Each product is followed by its units and
+line total; the expected values below are worked out from these by hand:
 
-    T-1001 north Fri 2026-05-01 12:00, 1 diner: Burger Classic (1, 25), Fries Large (1, 10), Coke 350Ml (1, 5)
-    T-1002 north Fri 13:30, 2 diners: Burger Classic (2, 50), Fries Large (1, 10)
-    M-5001 south Fri 19:00, 2 diners: Burger Deluxe (1, 35), Beer Stella (2, 16)
-    G-7001 east Sat 2026-05-02 12:00, 1 diner: Caesar Salad (1, 20), Water Still (1, 4)
+    A7 branch 1 Tue 2025-09-16 08:20, 3 diners: Ramen Miso (2, 30), Green Tea (3, 9)
+    A8 branch 1 Tue 2025-09-16 08:45, 1 diner: Ramen Miso (1, 15), Gyoza (1, 8), Green Tea (1, 3)
+    B2 branch 2 Wed 2025-09-17 14:10, 2 diners: Udon Curry (1, 14), Sake Flask (2, 25)
+    C9 branch 3 Wed 2025-09-17 20:05, 4 diners: Mochi (4, 16), Gyoza (2, 16)
 """
 
 from decimal import Decimal
@@ -20,14 +21,14 @@ from comanda.operators import traffic as tr
 from comanda.plans.inputs import with_times
 
 CATEGORY = {
-    "Burger Classic": "Main Course", "Burger Deluxe": "Main Course", "Fries Large": "Sides",
-    "Caesar Salad": "Salads", "Coke 350Ml": "Drinks", "Beer Stella": "Drinks", "Water Still": "Drinks",
+    "Ramen Miso": "Noodles", "Udon Curry": "Noodles", "Gyoza": "Starters",
+    "Green Tea": "Drinks", "Sake Flask": "Drinks", "Mochi": "Desserts",
 }
 LINES = [
-    ("T-1001", 1, "2026-05-01 12:00:00", 1, [("Burger Classic", 1, 25), ("Fries Large", 1, 10), ("Coke 350Ml", 1, 5)]),
-    ("T-1002", 1, "2026-05-01 13:30:00", 2, [("Burger Classic", 2, 50), ("Fries Large", 1, 10)]),
-    ("M-5001", 2, "2026-05-01 19:00:00", 2, [("Burger Deluxe", 1, 35), ("Beer Stella", 2, 16)]),
-    ("G-7001", 3, "2026-05-02 12:00:00", 1, [("Caesar Salad", 1, 20), ("Water Still", 1, 4)]),
+    ("A7", 1, "2025-09-16 08:20:00", 3, [("Ramen Miso", 2, 30), ("Green Tea", 3, 9)]),
+    ("A8", 1, "2025-09-16 08:45:00", 1, [("Ramen Miso", 1, 15), ("Gyoza", 1, 8), ("Green Tea", 1, 3)]),
+    ("B2", 2, "2025-09-17 14:10:00", 2, [("Udon Curry", 1, 14), ("Sake Flask", 2, 25)]),
+    ("C9", 3, "2025-09-17 20:05:00", 4, [("Mochi", 4, 16), ("Gyoza", 2, 16)]),
 ]
 SCHEMA = (
     "id bigint, company_id bigint, restaurant_id bigint, order_ref string, date_open string, product_name string, "
@@ -48,49 +49,48 @@ def mapped(spark):
 def test_heatmap_cells(spark, mapped):
     grid = {(r.weekday, r.hour): r for r in tr.traffic_grid(with_times(mapped)).collect()}
     assert len(grid) == 168
-    assert {k: float(v.sales) for k, v in grid.items() if v.sales} == {(4, 12): 40, (4, 13): 60, (4, 19): 51, (5, 12): 24}
-    assert grid[(4, 12)].top_product == "Burger Classic"
-    assert grid[(5, 12)].top_product == "Caesar Salad"
-    assert grid[(4, 13)].top_product == "Burger Classic"
-    assert grid[(4, 19)].top_product == "Beer Stella"
+    assert {k: float(v.sales) for k, v in grid.items() if v.sales} == {(1, 8): 65, (2, 14): 39, (2, 20): 32}
+    assert {k: v.top_product for k, v in grid.items() if v.sales} == {
+        (1, 8): "Green Tea", (2, 14): "Sake Flask", (2, 20): "Mochi"}
     assert grid[(0, 0)].top_product == "-"
-    assert grid[(4, 12)].orders == 1 and grid[(4, 12)].avg_diners == 1.0
+    # diners are averaged over lines: two lines of 3 diners and three of 1
+    assert grid[(1, 8)].orders == 2 and grid[(1, 8)].avg_diners == pytest.approx(1.8)
 
 
 def test_traffic_shares_and_kpis(spark, mapped):
     timed = with_times(mapped)
     share = {r.hour: r.pct for r in tr.hourly_traffic_share(timed).collect() if r.pct}
-    assert share == pytest.approx({12: 500 / 9, 13: 200 / 9, 19: 200 / 9})
+    assert share == pytest.approx({8: 500 / 9, 14: 200 / 9, 20: 200 / 9})
     volume = {r.weekday: r.lines for r in tr.weekday_volume(timed).collect() if r.lines}
-    assert volume == {4: 7, 5: 2}
+    assert volume == {1: 5, 2: 4}
     tickets = tr.ticket_rollup(timed)
     k = tr.traffic_kpis(timed, tickets).first()
-    assert (float(k.total_sales), k.total_orders, k.avg_ticket, k.avg_diners, k.peak_hour) == (175, 4, 43.75, 1.5, 12)
+    assert (float(k.total_sales), k.total_orders, k.avg_ticket, k.avg_diners, k.peak_hour) == (136, 4, 34.0, 2.5, 8)
     profile = {r.hour: (r.avg_ticket, r.orders, r.r) for r in tr.hourly_ticket_profile(tickets).collect()}
-    assert profile == {12: (32.0, 2, 4), 13: (60.0, 1, 2), 19: (51.0, 1, 2)}
+    assert profile == {8: (32.5, 2, 4), 14: (39.0, 1, 2), 20: (32.0, 1, 2)}
 
 
 def test_category_mix_and_quadrants(spark, mapped):
     cats = {r.category: (r.qty, float(r.revenue)) for r in mx.category_mix(mapped).collect()}
-    assert cats == {"Main Course": (4, 110), "Drinks": (4, 25), "Sides": (2, 20), "Salads": (1, 20)}
+    assert cats == {"Noodles": (4, 59), "Drinks": (6, 37), "Starters": (3, 24), "Desserts": (4, 16)}
     quads = mx.menu_quadrants(mx.product_mix(mapped))
     cls = {r.name: r.classification for r in quads.collect()}
     assert cls == {
-        "Burger Classic": "Star", "Burger Deluxe": "Puzzle", "Fries Large": "Workhorse", "Beer Stella": "Workhorse",
-        "Coke 350Ml": "Underperformer", "Caesar Salad": "Underperformer", "Water Still": "Underperformer",
+        "Ramen Miso": "Star", "Gyoza": "Star", "Sake Flask": "Puzzle", "Green Tea": "Workhorse",
+        "Mochi": "Workhorse", "Udon Curry": "Underperformer",
     }
     summary = mx.quadrant_summary(quads).collect()
-    assert {r.golden_share for r in summary} == {43}
+    assert {r.golden_share for r in summary} == {51}
     overall = [r for r in summary if r.classification is None][0]
-    assert (float(overall.revenue), overall.qty, overall.products) == (175, 11, 7)
+    assert (float(overall.revenue), overall.qty, overall.products) == (136, 17, 6)
 
 
 def test_abc_revenue_running_shares(spark, mapped):
     abc = pf.abc_classes(pf.key_totals(mapped), "revenue").where("scope = 'total'").orderBy("rank").collect()
     assert [r.name for r in abc] == [
-        "Burger Classic", "Burger Deluxe", "Caesar Salad", "Fries Large", "Beer Stella", "Coke 350Ml", "Water Still"]
-    assert [round(r.cumulative * 175) for r in abc] == [75, 110, 130, 150, 166, 171, 175]
-    assert [r.abc for r in abc] == ["A", "A", "A", "B", "B", "C", "C"]
+        "Ramen Miso", "Sake Flask", "Gyoza", "Mochi", "Udon Curry", "Green Tea"]
+    assert [round(r.cumulative * 136) for r in abc] == [45, 70, 94, 110, 124, 136]
+    assert [r.abc for r in abc] == ["A", "A", "A", "B", "B", "C"]
 
 
 def test_abc_thresholds_and_lone_key(spark):
@@ -107,19 +107,17 @@ def test_abc_thresholds_and_lone_key(spark):
 
 def test_pairs_and_baskets(spark, mapped):
     pairs = pf.pair_cooccurrence(mapped).where("scope = 'total'").collect()
-    assert [(r.p1, r.p2, r["count"]) for r in pairs] == [("Burger Classic", "Fries Large", 2)]
+    assert [(r.p1, r.p2, r["count"]) for r in pairs] == [("Green Tea", "Ramen Miso", 2)]
     items = bk.basket_items(mapped)
     sizes = {r.size: r.baskets for r in bk.basket_size_distribution(items).collect()}
     assert sizes == {2: 3, 3: 1}
     assoc = {(r.p1, r.p2): r.lift for r in bk.association_pairs(items).collect()}
     assert assoc == {
-        ("Beer Stella", "Burger Deluxe"): 4.0, ("Caesar Salad", "Water Still"): 4.0,
-        ("Burger Classic", "Coke 350Ml"): 2.0, ("Burger Classic", "Fries Large"): 2.0,
-        ("Coke 350Ml", "Fries Large"): 2.0,
+        ("Sake Flask", "Udon Curry"): 4.0, ("Green Tea", "Ramen Miso"): 2.0, ("Gyoza", "Mochi"): 2.0,
     }
     kpi = bk.basket_kpis(bk.basket_size_distribution(items), bk.association_pairs(items)).first()
     assert (kpi.avg_size, kpi.pair_count, kpi.top_p1, kpi.top_p2, kpi.max_lift) == (
-        2.25, 5, "Beer Stella", "Burger Deluxe", 4.0)
+        2.25, 3, "Sake Flask", "Udon Curry", 4.0)
 
 
 def test_association_caps(spark, mapped):
@@ -142,22 +140,22 @@ def test_lift_exactly_at_threshold_is_excluded(spark):
     assert got == [("c", "d", 11.0)]
 
 
-@pytest.mark.parametrize("large_ticket", [1, 2, 3, 200])
-def test_pair_cooccurrence_matches_brute_force(spark, large_ticket):
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_pair_cooccurrence_matches_brute_force(spark, min_count):
     import itertools
     import random
 
     rnd = random.Random(7)
     rows, i = [], 0
-    names = [f"p{k}" for k in range(12)]
+    names = [f"p{k}" for k in range(260)]
     for t in range(40):
         ref = "" if t % 9 == 0 else f"T{t % 25}"
         rest = 1 + t % 3
-        for name in rnd.sample(names, rnd.randint(1, 7)):
+        for name in rnd.sample(names, 210 if t % 8 == 0 else rnd.randint(1, 7)):
             i += 1
             rows.append((i, 1, rest, ref, "2026-05-01 12:00:00", name, name, "c", Decimal(1), 1, Decimal(1)))
     mapped = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.scope, r.p1, r.p2, r["count"]) for r in pf.pair_cooccurrence(mapped, large_ticket=large_ticket).collect()}
+    got = {(r.scope, r.p1, r.p2, r["count"]) for r in pf.pair_cooccurrence(mapped, min_count=min_count).collect()}
     tickets = {}
     for r in rows:
         for scope in ("total", str(r[2])):
@@ -166,4 +164,4 @@ def test_pair_cooccurrence_matches_brute_force(spark, large_ticket):
     for (scope, _), s in tickets.items():
         for a, b in itertools.combinations(sorted(s), 2):
             counts[(scope, a, b)] = counts.get((scope, a, b), 0) + 1
-    assert got == {(k[0], k[1], k[2], v) for k, v in counts.items() if v > 1}
+    assert got == {(k[0], k[1], k[2], v) for k, v in counts.items() if v >= min_count}
