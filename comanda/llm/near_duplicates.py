@@ -4,10 +4,10 @@ Texts are compared as sets of five-word shingles, weighted by how often a shingl
 in the corpus. Samples are drawn so that two texts share one with a probability equal to their weighted Jaccard
 similarity. Bands of several samples put likely duplicates into buckets, and an exact comparison decides.
 
-Within a bucket, everything is compared with the first document. That settles groups of duplicates, at the cost of one
-comparison for each member, not one for each pair. Buckets that still hold different classes mostly hold texts with a
-common passage. Their documents get new buckets from longer bands, which such texts seldom share. There the next ones
-are compared with all that follow them and belong to other classes, until none is left to compare.
+Within a bucket, documents are compared with the first one. That settles groups of duplicates, at the cost of one
+comparison for each member, not one for each pair. A few bands join most copies; in the others, one document stands for
+each class found so far. Buckets that still hold different classes mostly hold texts with a common passage. Their documents get new buckets from longer bands, which such texts seldom share. Those that still meet
+there are compared with each other in tiles: products of matrices, of which only links leave the task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.components import components
@@ -28,8 +28,12 @@ SIMILARITY = 0.8
 #: Samples of a text, and those that make a band: band j has the samples j + step, modulo their number. Two texts with
 #: the least similarity share no band in about one case of a thousand.
 SAMPLES, BAND_STEPS = 32, (0, 1, 4, 9, 11)
-#: The same for documents that the first buckets leave in different classes.
+#: Bands of the first comparisons, which already join most copies.
+FIRST_BANDS = 4
+#: The same as above for documents that the first buckets leave in different classes.
 LONG_SAMPLES, LONG_BAND_STEPS = 96, (0, 1, 4, 9, 15, 22, 32, 34)
+#: Most texts, and about most characters, in each half of a tile, and features multiplied at a time.
+CHUNK_ROWS, CHUNK_CHARS, FEATURES_AT_ONCE = 512, 4_000_000, 1_024
 #: Shingles for which samples are drawn at a time, which bounds the memory for a long text.
 SHINGLES_AT_ONCE = 4_096
 #: Document frequencies are counted by a hash of the shingle with so many values. Shingles that share a value add to
@@ -148,48 +152,105 @@ def _bands(text: str | Column, rarity, number: int = SAMPLES, steps: tuple[int,
     return F.arrow_udf(lambda texts: pa.array([each(x.as_py()) for x in texts], pa.list_(pa.int64())), "array<long>")(text)
 
 
-def _in_buckets(banded: DataFrame) -> DataFrame:
-    """``band`` and ``node`` of the bands that several nodes share, from ``node`` and ``bands``."""
-    rows = banded.select("node", F.explode("bands").alias("band"))
-    shared = checkpoint(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
-    return checkpoint(rows.join(shared, "band").distinct())
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _compared(left: DataFrame, pivots: int, links: DataFrame | None, texts: DataFrame, rarity, least: float) -> tuple[DataFrame, ...]:
-    """Compare the first nodes of each band with those after them: all links, their components, and what is left.
+def _meetings(rows: DataFrame) -> DataFrame:
+    """The rows (``band``, ``node``, ``component``) of bands in which different components meet."""
+    ends = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return checkpoint(rows.join(checkpoint(ends.where("low < high").select("band")), "band"))
 
-    ``left`` has ``band``, ``node`` and ``component``. Left are the later nodes of bands where they differ in component.
-    """
-    order = Window.partitionBy("band").orderBy("node")
-    first = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-    first = checkpoint(first.select("band", F.col("node").alias("b"), F.col("component").alias("of")))
-    pairs = left.join(first, "band").where("node > b AND component <> of").select(F.col("node").alias("a"), "b").distinct()
-    found = _linked(checkpoint(pairs), texts, rarity, least)
-    links = checkpoint(found if links is None else links.unionByName(found))
-    groups = checkpoint(components(links))
-    done = checkpoint(first.groupBy("band").agg(F.max("b").alias("done")))
-    rest = left.drop("component").join(done, "band").where("node > done").drop("done")
-    rest = checkpoint(_with_component(rest, groups))
-    differ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return links, groups, checkpoint(rest.join(checkpoint(differ.select("band")), "band"))
 
+def _by_band(banded: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """``band``, ``node`` and ``component`` from ``node`` and ``bands``; without groups, each node is its own."""
+    known = banded.withColumn("component", F.col("node")) if groups is None else _with_component(banded, groups)
+    return known.select(F.explode("bands").alias("band"), "node", "component")
 
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the nodes in ``rows``."""
+    return checkpoint(texts.join(checkpoint(rows.select("node").distinct()), "node"))
 
 
-def _groups(buckets: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
-    """The components of similar texts among those that share a bucket (``band``, ``node``)."""
-    links, groups, left = _compared(buckets.withColumn("component", F.col("node")), 1, None, texts, rarity, least)
+def _joined(rows: DataFrame, links: DataFrame | None, texts: DataFrame, rarity, least: float) -> tuple[DataFrame, DataFrame]:
+    """Compare the nodes of each band with its first one: all links so far, and their components."""
+    first = rows.groupBy("band").agg(F.min(F.struct("node", "component")).alias("first"))
+    pairs = rows.join(first, "band").where("component <> first.component").select(F.col("node").alias("a"), F.col("first.node").alias("b"))
+    found = checkpoint(_linked(checkpoint(pairs.distinct()), _texts_of(rows, texts), rarity, least))
+    links = found if links is None else links.unionByName(found)
+    return links, checkpoint(components(links))
+
+
+def links_within(node_groups: np.ndarray, sides: np.ndarray, texts: list[str], rarity: np.ndarray, least: float) -> np.ndarray:
+    """The pairs of groups, one for each row, that hold similar texts on the two ``sides``.
+
+    The k-th occurrence of a shingle in a text is a feature of its own, which adds what the k-th one adds to the weight.
+    The shared weight of two texts is then a product of matrices. Features of one text only can be left out there.
+    """
+    found, total = [], np.zeros(len(texts))
+    for row, text in enumerate(texts):
+        keys, counts = shingles(text)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + 1
+        keys = np.repeat(keys, counts)
+        gain = weights(keys, nth, rarity) - np.where(nth > 1, weights(keys, np.maximum(nth - 1, 1), rarity), 0)
+        total[row] = gain.sum()
+        found.append((mixed(keys + mixed(nth.astype(np.uint64))), gain, np.full(len(keys), row)))
+    keys, gain, row = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, gain, row = keys[order], gain[order], row[order]
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    size = np.diff(np.append(np.flatnonzero(new), len(keys)))
+    common = np.repeat(size > 1, size)
+    column, gain, row = np.cumsum(new[common]) - 1, gain[common], row[common]
+    left, right = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
+    shared = np.zeros((len(left), len(right)))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, FEATURES_AT_ONCE):
+        i, j = np.searchsorted(column, [at, at + FEATURES_AT_ONCE])
+        held = np.zeros((len(texts), FEATURES_AT_ONCE))
+        held[row[i:j], column[i:j] - at] = np.sqrt(gain[i:j])
+        shared += held[left] @ held[right].T
+    i, j = np.nonzero(shared >= least * (total[left][:, None] + total[right] - shared) - 1e-9)
+    pairs = np.column_stack([node_groups[left[i]], node_groups[right[j]]])
+    return np.unique(pairs[(pairs[:, 0] != pairs[:, 1]) & (total[left[i]] > 0)], axis=0)
+
+
+def _in_tiles(left: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """Links between the components in ``left`` (``band``, ``node``, ``component``), as pairs of components.
+
+    Nodes that bands connect form a cluster. Each cluster is cut into chunks of bounded size, and each two chunks make
+    a tile, in which all texts are compared at once.
+    """
+    first = left.groupBy("band").agg(F.min("node").alias("b"))
+    clusters = checkpoint(components(left.join(first, "band").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "cluster"))
+    rows = left.select("node", "component").distinct().join(clusters, "node").join(texts, "node")
+    rows = checkpoint(rows.select("component", "cluster", "text", F.xxhash64("node", "text").alias("place")))
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK_ROWS, F.sum(F.length("text")) / CHUNK_CHARS))
+    sizes = checkpoint(rows.groupBy("cluster").agg(chunks.alias("chunks")))
+    own, other = F.pmod("place", "chunks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    tiles = rows.join(sizes, "cluster").select("cluster", "component", "text", own.alias("own"), other.alias("other"))
+    tiles = tiles.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        found = links_within(tile["component"].to_numpy(), tile["own"].to_numpy(), tile["text"].to_pylist(), rarity.value, least)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return tiles.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _groups(banded: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """The components of similar texts among all nodes, from their ``bands``."""
+    few = banded.withColumn("bands", F.slice("bands", 1, FIRST_BANDS))
+    links, groups = _joined(_meetings(_by_band(few)), None, texts, rarity, least)
+    ones = _by_band(banded, groups).groupBy("band", "component").agg(F.min("node").alias("node"))
+    links, groups = _joined(_meetings(ones), links, texts, rarity, least)
+    left = _meetings(_by_band(banded, groups))
     if left.isEmpty():
         return groups
-    again = texts.join(checkpoint(left.select("node").distinct()), "node")
-    left = _with_component(_in_buckets(again.select("node", _bands("text", rarity, LONG_SAMPLES, LONG_BAND_STEPS).alias("bands"))), groups)
-    pivots = 1
-    while not left.isEmpty():
-        links, groups, left = _compared(left, pivots, links, texts, rarity, least)
-        pivots *= 4
-    return groups
+    texts = _texts_of(left, texts)
+    again = checkpoint(texts.select("node", _bands("text", rarity, LONG_SAMPLES, LONG_BAND_STEPS).alias("bands")))
+    left = _meetings(_by_band(again, groups))
+    return components(links.unionByName(_in_tiles(left, texts, rarity, least)))
 
 
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -205,10 +266,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     known = rows.where("doc_id IS NOT NULL")
     signed = checkpoint(known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), _bands("text", rarity).alias("bands")))
     firsts = checkpoint(signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    buckets = _in_buckets(firsts)
-    nodes = checkpoint(buckets.select("node").distinct())
-    texts = checkpoint(known.join(nodes, F.col("doc_id") == F.col("node")).select("node", "text"))
-    groups = _groups(buckets, texts, rarity, least)
+    groups = _groups(firsts.select("node", "bands"), known.select(F.col("doc_id").alias("node"), "text"), rarity, least)
     same_text = signed.select("doc_id", "digest").join(firsts.select("digest", "node"), "digest").select("doc_id", "node")
     return same_text.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id")).unionByName(
         rows.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
