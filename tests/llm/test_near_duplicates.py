@@ -67,3 +67,16 @@ def test_components_of_long_chains(spark):
 
 def test_empty_table(make_docs):
     assert near_duplicates.duplicate_classes(make_docs([])).collect() == []
+
+
+def test_tiles_find_the_same_links_as_single_comparisons():
+    rng = random.Random(9)
+    texts = [t or "" for _, t in corpus(rng)[:80]] + ["", " ", "a b", "x y " * 40, "x y " * 44]
+    rarity = np.random.default_rng(1).uniform(1, 4, 64)
+    nodes, sides = np.arange(len(texts)), np.arange(len(texts)) % 2
+    weighted = [(keys, near_duplicates.weights(keys, counts, rarity)) for keys, counts in map(near_duplicates.shingles, texts)]
+    alike = lambda a, b: near_duplicates.similarity(weighted[a], weighted[b]) >= 0.8
+    for side in (sides, np.zeros_like(sides)):
+        pairs = [(a, b) for a in nodes for b in nodes if a != b and side[a] == side.min() and side[b] == side.max() and alike(a, b)]
+        found = near_duplicates.links_within(nodes, side, texts, rarity, 0.8)
+        assert len(pairs) > 10 and list(map(tuple, found.tolist())) == pairs
