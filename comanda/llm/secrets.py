@@ -27,6 +27,19 @@ class Rule:
     least: int = 1
 
 
+#: A line that begins or ends a private key.
+_KEY_LINE = r"-----%s [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+#: What may stand between the lines of a key, also of a quoted or escaped one, and what lines consist of.
+_KEY_GAP, _BASE64 = r"""[ \t\r\n\\"'>#*|,]""", r"[A-Za-z0-9+/=]"
+#: A private key up to its end line, if no other such line comes first. Without one, its headers, long runs of base64
+#: and lines of nothing else belong to it. Possessive repeats keep the search linear, and its stack flat.
+PRIVATE_KEY = (
+    _KEY_LINE % "BEGIN"
+    + r"(?:(?:-{0,4}+[^-])*+" + _KEY_LINE % "END"
+    + rf"|(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash): ?[^\r\n\\]*?(?={_KEY_GAP}+(?:{_BASE64}{{16}}|[A-Z][A-Za-z-]+:)))*+"
+    + rf"(?:{_KEY_GAP}*+{_BASE64}{{16,}}+|(?:\r?\n|\\n)[ \t>]*+{_BASE64}++(?![^\r\n\\\"]))*+)"
+)
+
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
@@ -38,7 +51,7 @@ RULES = (
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 #: Stands for text that an expression doesn't fix.
