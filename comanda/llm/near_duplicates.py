@@ -4,6 +4,10 @@ Texts are compared as sets of five-word shingles, weighted by how often a shingl
 in the corpus. Samples are drawn so that two texts share one with a probability equal to their weighted Jaccard
 similarity. Bands of several samples put likely duplicates into buckets, and an exact comparison decides.
 
+Copies don't make a text common: otherwise what an edit changes would outweigh all that a large group shares. A first
+pass with equal weights finds classes, and one text of each counts towards the frequencies. If those make some shingles
+weigh less, a second pass decides.
+
 Within a bucket, documents are compared with the first one. That settles groups of duplicates, at the cost of one
 comparison for each member, not one for each pair. A few bands join most copies; in the others, one document stands for
 each class found so far. Buckets that still hold different classes mostly hold texts with a common passage. Their documents get new buckets from longer bands, which such texts seldom share. Those that still meet
@@ -92,7 +96,10 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def shingle_rarity(texts: DataFrame) -> np.ndarray:
-    """Smoothed inverse document frequency by shingle slot, over all documents. Its size doesn't depend on theirs."""
+    """Smoothed inverse document frequency by shingle slot, 1 for rare ones. Its size doesn't depend on the texts.
+
+    A shingle of a single text is rare, however few texts there are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, n = np.zeros(FREQUENCY_SLOTS, np.int64), 0
@@ -115,7 +122,8 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     n, slots = 0, np.zeros(FREQUENCY_SLOTS)
     for row in parts.collect():  # one row at most
         n, slots = row.n, np.frombuffer(row.slots, np.int64)
-    return 1 - np.log(np.clip(slots / max(1, n), RARE_SHARE, 1))
+    share, rare = slots / max(1, n), max(RARE_SHARE, 1 / max(1, n))
+    return np.where(share > rare, (1 - np.log(np.clip(share, rare, 1))) / (1 - np.log(rare)), 1.0)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
@@ -136,11 +144,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _bands(text: str | Column, rarity, number: int = SAMPLES, steps: tuple[int, ...] = BAND_STEPS) -> Column:
-    """The bands of a text, none if it has no words."""
+def _bands(text: str | Column, rarity, number: int = SAMPLES, steps: tuple[int, ...] = BAND_STEPS, changed: bool = False) -> Column:
+    """The bands of a text, none if it has no words. If only ``changed`` ones are asked for, null for all rare shingles."""
 
-    def each(text: str) -> np.ndarray:
+    def each(text: str) -> np.ndarray | None:
         keys, counts = shingles(text)
+        if changed and (rarity.value[keys % np.uint64(len(rarity.value))] == 1).all():
+            return None
         if not len(keys):
             return np.zeros(0, np.int64)
         drawn = samples(keys, weights(keys, counts, rarity.value), number)
@@ -261,12 +271,22 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Rows with equal ids are one document, which links all its texts. A null id has a null class.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(rows))
+    share = docs.sparkSession.sparkContext.broadcast
 
-    known = rows.where("doc_id IS NOT NULL")
-    signed = checkpoint(known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), _bands("text", rarity).alias("bands")))
+    known, digest = rows.where("doc_id IS NOT NULL"), F.unhex(F.md5("text")).alias("digest")
+    texts, equal = known.select(F.col("doc_id").alias("node"), "text"), share(np.ones(1))
+    signed = checkpoint(known.select("doc_id", digest, _bands("text", equal).alias("bands")))
     firsts = checkpoint(signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    groups = _groups(firsts.select("node", "bands"), known.select(F.col("doc_id").alias("node"), "text"), rarity, least)
+    groups = checkpoint(_groups(firsts.select("node", "bands"), texts, equal, least))
+
+    ones = _with_component(firsts.select("node").distinct(), groups).where("component = node").select("node")
+    rarity = shingle_rarity(checkpoint(texts.join(ones, "node").groupBy("node").agg(F.min("text").alias("text"))))
+    if (rarity < 1).any():
+        rarity = share(rarity)
+        again = known.select(digest, _bands("text", rarity, changed=True).alias("changed")).where("changed IS NOT NULL")
+        again = checkpoint(again).groupBy("digest").agg(F.first("changed").alias("changed"))
+        banded = checkpoint(firsts.join(again, "digest", "left").select("node", F.coalesce("changed", "bands").alias("bands")))
+        groups = _groups(banded, texts, rarity, least)
     same_text = signed.select("doc_id", "digest").join(firsts.select("digest", "node"), "digest").select("doc_id", "node")
     return same_text.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id")).unionByName(
         rows.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))

@@ -49,6 +49,20 @@ def test_classes_equal_those_of_all_comparisons(make_docs, monkeypatch):
     assert [r.class_id for r in found if r.doc_id is None] == [None]
 
 
+def test_a_group_with_a_third_of_all_rows_stays_whole(make_docs):
+    rng = random.Random(11)
+    words = [f"w{k}" for k in range(3000)]
+    passage, first = rng.choices(words, k=40), rng.choices(words, k=100)
+    rows = [(k, rng.choices(words, k=100) + passage * (k % 2)) for k in range(200)]
+    for k in range(200, 300):
+        text = list(first)
+        for at in rng.sample(range(100), 2 * (k > 230)):  # the others are exact copies
+            text[at] = "edited"
+        rows.append((k, text))
+    found = near_duplicates.duplicate_classes(make_docs([(k, " ".join(text)) for k, text in rows])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: min(k, 200) for k, _ in rows}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(8)
     keys = np.unique(rng.integers(0, 2**63, 600, dtype=np.uint64))
