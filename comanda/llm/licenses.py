@@ -1,13 +1,14 @@
-"""Find licence notices, one paragraph at a time, and name their licence.
+"""Find licence notices, standard headers and licence texts, one paragraph at a time, and name their licence.
 
-A logistic regression over single words and word pairs tells families of licences from ordinary text. It is trained on
-the notices below, each also with single words left out, and on a bounded sample of the corpus as the unknown class. The
-level of certainty that a notice needs is calibrated on paragraphs kept from training. A match must also share enough
-word pairs with its family's notices.
+Each known notice is laid over the stretch of a paragraph that covers most of it, so text around a notice doesn't hide
+it. A logistic regression over single words and word pairs then tells families of licences from ordinary text. It is
+trained on the notices below, each also in parts, and on a bounded sample of the corpus as the unknown class. The level
+of certainty that a notice needs is calibrated on paragraphs kept from training.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,14 +31,49 @@ NOTICES = {
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "This software is distributed under the terms of the MIT License."],
     "mpl": ["This file is subject to the terms of the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
 }
+#: Clauses of standard headers and licence texts, about as long as a line of them.
+CLAUSES = {
+    "apache": [
+        "Licensed under the Apache License, Version 2.0 (the License)", "you may not use this file except in compliance with the License",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software", "distributed under the License is distributed on an AS IS BASIS",
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied", "See the License for the specific language governing permissions and limitations under the License",
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification", "are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice", "Redistributions in binary form must reproduce the above copyright notice",
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+        "Neither the name of the copyright holder nor the names of its contributors", "may be used to endorse or promote products derived from this software without specific prior written permission",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS",
+    ],
+    "gpl": [
+        "This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "either version 3 of the License, or (at your option) any later version", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
+    ],
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files (the Software), to deal",
+        "in the Software without restriction, including without limitation the rights", "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+        "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+    ],
+}
 FAMILIES = [UNKNOWN, *sorted(NOTICES)]
 FEATURES = 1 << 12
 #: About so many documents give paragraphs of the unknown class, at most so many from each.
 SAMPLE_DOCUMENTS, SAMPLE_PARAGRAPHS = 1_500, 5
 #: Share of ordinary paragraphs kept from training that must stay below the level of certainty.
 CALIBRATED_SHARE = 0.999
-#: Share of a paragraph's word pairs that its family's notices must hold.
+#: Share of a notice's word pairs that a stretch of the paragraph must hold.
 LEAST_SHARED = 0.5
+#: A paragraph isn't an example of ordinary text if it shares so much with a notice, as a share of the shorter of both.
+SURELY_SHARED = 0.75
 
 
 def _words(text: str | Column) -> Column:
@@ -55,10 +91,42 @@ def _featured(paragraphs: DataFrame) -> DataFrame:
     return hashed.transform(rows.withColumn("grams", F.concat("words", "pairs"))).drop("words", "grams")
 
 
-def _shared(family: Column) -> Column:
-    """Share of ``pairs`` that occur in the notices of a family."""
-    of_family = F.element_at(F.create_map(*(x for name, notices in NOTICES.items() for x in (F.lit(name), F.flatten(F.array(*(_pairs(_words(F.lit(n))) for n in notices)))))), family)
-    return F.coalesce(F.size(F.array_intersect("pairs", of_family)) / F.greatest(F.size(F.array_distinct("pairs")), F.lit(1)), F.lit(0.0))
+def _known() -> list[tuple[str, str]]:
+    return [(name, notice) for of in (NOTICES, CLAUSES) for name, all_of in of.items() for notice in all_of]
+
+
+def _examples(notice: str) -> list[str]:
+    """The notice with single words left out, and the halves of a long one, as line breaks leave them."""
+    words = notice.split()
+    halves = [words[: len(words) // 2 + 1], words[len(words) // 2 - 1 :]] if len(words) >= 10 else []
+    return [" ".join(x) for x in [words, *halves, *(words[:k] + words[k + 1 :] for k in range(len(words)))]]
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Every known notice that a stretch of ``text`` covers well enough: its family ``like``, ``shared`` and ``stretch``.
+
+    ``overlap`` is what they share as a share of the shorter one.
+    """
+    templates = []
+    for name, notice in _known():
+        words = re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", notice.lower())
+        templates.append((name, len(words) - 1, list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))))
+    fewest = min(LEAST_SHARED * len(held) for _, _, held in templates)
+    every = sorted({pair for _, _, held in templates for pair in held})
+    listed = F.array(*(F.struct(F.lit(name).alias("like"), F.lit(n).alias("n"), F.lit(held).alias("held")) for name, n, held in templates))
+    # Words and pairs are generated columns, so that no filter computes them again.
+    rows = lines.select("*", F.explode(F.array(_words("text"))).alias("words")).select("*", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
+    rows = rows.where(F.size(F.filter("pairs", lambda pair: pair.isin(every))) >= fewest).select("*", F.explode(listed).alias("known"))
+    held, n = F.col("known.held"), F.col("known.n")
+    rows = rows.where(F.size(F.array_intersect("pairs", held)) >= LEAST_SHARED * F.size(held))
+    starts = F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda k: F.array_contains(held, F.get("pairs", k - 1)))
+    shared = lambda k: F.size(F.array_intersect(F.slice("pairs", k, n), held)) / F.size(held)
+    best = F.array_max(F.transform(starts, lambda k: F.struct(shared(k).alias("shared"), (-k).alias("before"))))
+    rows = rows.select("*", F.explode(F.array(best)).alias("best")).where(F.col("best.shared") >= LEAST_SHARED)
+    stretch = F.array_join(F.slice("words", -F.col("best.before"), n + 1), " ")
+    shorter = F.least(F.size(held), F.size("pairs") + F.col("best.before") + 1)
+    overlap = F.col("best.shared") * F.size(held) / shorter
+    return rows.select(*lines.columns, "known.like", "best.shared", overlap.alias("overlap"), stretch.alias("stretch"))
 
 
 @dataclass(frozen=True)
@@ -81,16 +149,16 @@ class Model:
 def train(docs: DataFrame) -> Model:
     """Fit the regression on the notices and on a sample of about ``SAMPLE_DOCUMENTS`` documents, and calibrate it."""
     spark = docs.sparkSession
-    notices = spark.createDataFrame([(FAMILIES.index(name), n) for name, all_of in NOTICES.items() for n in all_of], "label int, text string")
-    tokens = F.split("text", " ")
-    without = F.transform(F.sequence(F.lit(0), F.size(tokens)), lambda k: F.array_join(F.filter(tokens, lambda _, i: i != k), " "))
-    notices = notices.select("label", F.explode(without).alias("text"), F.lit(False).alias("kept"))
+    notices = spark.createDataFrame([(FAMILIES.index(name), x, False) for name, n in _known() for x in _examples(n)], "label int, text string, kept boolean")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count())))
     lines = F.slice(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), 1, SAMPLE_PARAGRAPHS)
     sample = docs.where(place < SAMPLE_DOCUMENTS).select(F.explode(lines).alias("text"), (F.xxhash64("doc_id", F.lit(1)) % 3 == 0).alias("kept"))
-    looks_known = F.greatest(*(_shared(F.lit(name)) for name in NOTICES)) >= LEAST_SHARED
-    rows = _featured(notices.unionByName(sample.select(F.lit(0).alias("label"), "text", "kept")))
-    rows = checkpoint(rows.where((F.col("label") > 0) | ~looks_known).select("label", "kept", "features"))
+    sample = checkpoint(sample.withColumn("line", F.monotonically_increasing_id()))
+    found = checkpoint(_stretches(sample))
+    parts = sample.select("line", "text", "kept").unionByName(found.select("line", F.col("stretch").alias("text"), "kept"))
+    ordinary = parts.join(found.where(F.col("overlap") >= SURELY_SHARED).select("line").distinct(), "line", "left_anti")
+    rows = _featured(notices.unionByName(ordinary.select(F.lit(0).alias("label"), "text", "kept")))
+    rows = checkpoint(rows.select("label", "kept", "features"))
     fitted = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(rows.where("NOT kept"))
     if fitted.numClasses < len(FAMILIES):
         raise ValueError("the notices must cover all families")
@@ -102,8 +170,13 @@ def train(docs: DataFrame) -> Model:
 def notices(docs: DataFrame, model: Model) -> DataFrame:
     """Licence notices in whole texts: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``shared``, ``text``.
 
-    Paragraphs are the lines of a text. Null and empty texts have none; repeated rows and null ids stay as they are.
+    Paragraphs are the lines of a text. One with notices of several families has a row for each; ``shared`` is the share
+    of a known notice that it covers. Null and empty texts have none; repeated rows and null ids stay as they are.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.trim("text") != "")
-    found = model.predict(_featured(lines)).where(F.col("probability") >= model.certain).withColumn("shared", _shared(F.col("family")))
-    return found.where(F.col("shared") >= LEAST_SHARED).select("doc_id", "paragraph", "family", "probability", "shared", "text")
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.trim("text") != "")
+    stretches = _stretches(lines).withColumnRenamed("text", "whole").withColumnRenamed("stretch", "text")
+    found = model.predict(_featured(stretches)).where((F.col("probability") >= model.certain) & (F.col("family") == F.col("like")))
+    best = F.max_by(F.struct("doc_id", "probability", "shared", F.col("whole").alias("text")), F.struct("shared", "probability")).alias("best")
+    found = found.groupBy("row", "paragraph", "family").agg(best)
+    return found.select("best.doc_id", "paragraph", "family", "best.probability", "best.shared", "best.text")

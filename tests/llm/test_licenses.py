@@ -14,3 +14,20 @@ def test_notices_are_found_and_named(make_docs):
     model = licenses.train(table)
     assert {(r.doc_id, r.paragraph, r.family) for r in licenses.notices(table, model).collect()} == {(k, 2, name) for k, (name, _) in planted.items()}
     assert licenses.notices(make_docs([]), model).collect() == []
+
+
+def test_licence_texts_and_notices_within_prose_are_found(make_docs):
+    rng = random.Random(12)
+    prose = lambda: " ".join(rng.choices(["the", "boat", "was", "released", "under", "public", "river", "version", "house", "copy", "general"], k=14))
+    planted = [
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+        ("mit", 'of this software and associated documentation files (the "Software"), to deal'),
+        ("bsd", "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+        ("gpl", "    it under the terms of the GNU General Public License as published by"),
+        ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+        ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file"),
+        ("mit", f"{prose()}. Released under the MIT License. {prose()}."),
+    ]
+    docs = make_docs([(k, "\n".join(prose() for _ in range(4))) for k in range(150)] + [(200 + k, f"{prose()}\n{text}") for k, (_, text) in enumerate(planted)])
+    found = licenses.notices(docs, licenses.train(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(200 + k, 1, name) for k, (name, _) in enumerate(planted)]
