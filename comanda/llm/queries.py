@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, licenses, mixing, near_duplicates, passages, quality, rules, secrets, topk
+from comanda.llm import bpe, code_search, filter_audit, licenses, mixing, near_duplicates, passages, quality, rules, secrets, topk
 from comanda.llm.tables import read
 
 
@@ -60,6 +60,17 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 vectors nearest to every fiftieth vector by cosine, found through their binary codes."""
+    vectors = read(spark, base, "embeddings")
+    return code_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def filter_effects(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order in which they could run."""
+    return filter_audit.audit(read(spark, base, "documents"), read(spark, base, "labels"))
+
+
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of exact and near copies that every document belongs to."""
     return near_duplicates.duplicate_classes(read(spark, base, "documents"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.session import materialize
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One corpus table, stored as ``<base>/<name>.parquet``."""
@@ -17,14 +16,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` as a table in the folder that ``spark.checkpoint.dir`` names, and read it from there.
 
     Later jobs then neither recompute it nor depend on the executors that made it. Unlike ``DataFrame.checkpoint``,
-    this gives the optimizer the true size; loops would otherwise multiply its estimates without end. The files lie in
-    the session's own subfolder, to be removed with it. A session without that setting runs on one machine, so it gets
-    a new temporary folder.
+    this gives the optimizer the true size; loops would otherwise multiply its estimates without end. A session without
+    that setting gets an error, as no folder of its own is sure to be shared.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    path = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return materialize(df, "corpus")
