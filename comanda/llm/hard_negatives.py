@@ -105,7 +105,7 @@ class Search:
             farthest = (apart + high).min(axis=1)
             least, greatest = node.children[child].squares
             lowest = np.maximum(self.asked.lowest[active], self.scores[active, -1].astype("f8"))  # what is found narrows the ring
-            inner = np.sqrt(np.maximum(self.lengths[active] + least - 2 * self.asked.highest[active], 0))
+            inner = np.sqrt(np.maximum(self.lengths[active] + least - 2.0 * self.asked.highest[active], 0))
             outer = np.sqrt(np.maximum(self.lengths[active] + greatest - 2 * lowest, 0))
             slack = 1e-6 * (1 + np.sqrt(self.lengths[active] + greatest))  # rounding of distances
             reached = active[(nearest <= outer + slack) & (farthest >= inner - slack)]

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Components in a shard or block: 8 MB of doubles.
-COMPONENTS = 2**20
+#: Components in a shard or block: 2 MB of doubles.
+COMPONENTS = 2**18
+MAX_PARTITIONS = 20_000
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -57,14 +58,17 @@ def packed(rows: DataFrame, name: str, pack: Callable[[pa.Table], object]) -> tu
 def searched(shards: tuple[DataFrame, int], blocks: tuple[DataFrame, int], search: Callable[[object, object], pa.RecordBatch], schema: str) -> DataFrame:
     """All rows that ``search(shard, block)`` finds in the tiles of two results of :func:`packed`."""
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    sides = [shards[0].withColumn("block", numbers(blocks[1])), blocks[0].withColumn("shard", numbers(shards[1]))]
+    sides = shards[0].withColumn("block", numbers(blocks[1])), blocks[0].withColumn("shard", numbers(shards[1]))
+    # Tiles are small but take long, so they get partitions of their own; Spark would join some by their size.
+    keys, partitions = ["length", "shard", "block"], min(shards[1] * blocks[1], MAX_PARTITIONS)
+    tiles = sides[0].repartition(partitions, *keys).join(sides[1].repartition(partitions, *keys), keys)
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, block in zip(batch["shard_data"], batch["block_data"]):
                 yield search(pickle.loads(shard.as_py()), pickle.loads(block.as_py()))
 
-    return sides[0].join(sides[1], ["length", "shard", "block"]).select("shard_data", "block_data").mapInArrow(search_tiles, schema)
+    return tiles.select("shard_data", "block_data").mapInArrow(search_tiles, schema)
 
 
 def best(found: DataFrame, by: list[str], k: int) -> DataFrame:

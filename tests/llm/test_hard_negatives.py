@@ -53,10 +53,10 @@ def test_subtrees_outside_the_window_are_left_out(monkeypatch):
     rng, compared = np.random.default_rng(2), []
     vectors = np.floor(np.repeat(rng.normal(size=(20, 8)) * 1000, 200, axis=0) + rng.normal(size=(4000, 8)))
     shard = np.arange(4000), np.zeros(4000, int), vectors, hard_negatives.tree(vectors, np.arange(4000))
-    asked = hard_negatives.Asked(np.array([[5, 0, 0]]), vectors[5:6], np.zeros(1, int), np.array([-np.inf]), np.array([np.inf]))
+    asked = hard_negatives.Asked(np.array([[5, 0, 0]]), vectors[5:6], np.zeros(1, int), np.array([0]), np.array([2**63 - 1]))
     compare = hard_negatives.Search.compare
     monkeypatch.setattr(hard_negatives.Search, "compare", lambda self, rows, active: compared.append(len(rows)) or compare(self, rows, active))
-    asked.lowest = np.array([(vectors[5] ** 2).sum() - 2000])
+    asked.lowest = np.array([int((vectors[5] ** 2).sum()) - 2000])
     found = hard_negatives.Search(shard, asked, True, 3).result()
     scores = vectors @ vectors[5]
     scores[5] = -np.inf
