@@ -158,10 +158,25 @@ def replace_tickets(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     snapshot line of a ticket the batch carries is removed; blank-ref lines are
     never removed. Applying the same batch twice gives the same tickets.
     """
-    latest = surviving_lines(batch)
-    tickets = latest.where(F.col("order_ref") != "").select("restaurant_id", "order_ref").distinct()
+    # The tickets come from the batch itself: taken from the joined lines, they would bind Spark to that join's
+    # partitioning, so that it could not split a ticket that many lines share.
+    tickets = batch.where(F.col("order_ref") != "").select("restaurant_id", "order_ref").distinct()
     kept_snapshot = snapshot.join(tickets, ["restaurant_id", "order_ref"], "left_anti")
-    return kept_snapshot.select(*SALES_COLUMNS).unionByName(latest.select(*SALES_COLUMNS))
+    return kept_snapshot.select(*SALES_COLUMNS).unionByName(surviving_lines(batch).select(*SALES_COLUMNS))
+
+
+def merge_uploads(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """The current sales after more uploads, given as cleaned lines.
+
+    The current sales hold each ticket's latest upload, so comparing with that is enough: the result is the same
+    whatever the order in which uploads arrive, and lines that arrive again change nothing.
+    """
+    return surviving_lines(current.unionByName(unseen_lines(current, lines))).select(*SALES_COLUMNS)
+
+
+def unseen_lines(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` without repetitions and without those that ``current`` holds."""
+    return lines.select(*SALES_COLUMNS).dropDuplicates(["id"]).join(current.select("id"), "id", "left_anti").select(*SALES_COLUMNS)
 
 
 def upload_summary(raw: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.functions.ids import dense_ids, max_id
 from comanda.functions.joins import bounded
 from comanda.functions.text import strip_text
 
@@ -78,13 +79,14 @@ def mapping_worklist(sales: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def mapping_upsert(mappings: DataFrame, changes: DataFrame) -> DataFrame:
+def mapping_upsert(mappings: DataFrame, changes: DataFrame, at=None) -> DataFrame:
     """Apply mapping edits keyed by ``(company_id, product_name)``.
 
     ``changes`` has ``seq, company_id, product_name, alternative_name,
     category_name, is_ignored``. Names empty after trimming are skipped; the
     last change per key wins; a '' category becomes 'Uncategorized'; a change
-    replaces alias (NULL clears it), category and ignore flag, or adds a row.
+    replaces alias (NULL clears it), category and ignore flag, or adds a row. Changed rows keep their ``id`` and
+    ``created_at``; added ones get the next ids, and ``at`` (now, by default).
     """
     w = Window.partitionBy("company_id", "product_name").orderBy(F.col("seq").desc())
     latest = (
@@ -101,6 +103,10 @@ def mapping_upsert(mappings: DataFrame, changes: DataFrame) -> DataFrame:
             F.coalesce("is_ignored", F.lit(False)).alias("is_ignored"),
         )
     )
-    untouched = mappings.join(latest.select("company_id", "product_name"), ["company_id", "product_name"], "left_anti")
-    cols = ["company_id", "product_name", "alternative_name", "category_name", "is_ignored"]
-    return untouched.select(*cols).unionByName(latest.select(*cols))
+    keys = ["company_id", "product_name"]
+    untouched = mappings.join(latest.select(*keys), keys, "left_anti")
+    judged = latest.join(mappings.select(*keys, "id", "created_at"), keys, "left")
+    now = F.current_timestamp() if at is None else F.lit(at)
+    added = dense_ids(judged.where("id IS NULL").drop("id"), "company_id", ["product_name"], max_id(mappings))
+    added = added.withColumn("created_at", now.cast("timestamp_ntz"))
+    return untouched.unionByName(judged.where("id IS NOT NULL")).unionByName(added).select(*mappings.columns)

@@ -2,67 +2,52 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comanda.schemas import OWNERS, REFERENCES
 
-def tenant_purge(tables: dict[str, DataFrame], domain: str) -> dict[str, DataFrame]:
-    """New snapshots of ``tables`` without the tenant whose ``domain`` equals ``domain`` exactly.
 
-    Tenant-keyed tables drop rows by ``company_id``; branch-keyed tables by the
-    tenant's restaurants; items by the removed orders. Audit rows stay, with
-    the user cleared when it belonged to the tenant. Tables absent from
-    ``tables`` are skipped.
-    """
-    companies = tables["companies"]
-    gone = companies.where(F.col("domain") == domain).select(F.col("id").alias("company_id"))
-    out = dict(tables)
+def cleared(df: DataFrame, column: str, removed: DataFrame) -> DataFrame:
+    """``df`` with ``column`` NULL where it names one of the ``removed`` ids."""
+    gone = removed.select(F.col("id").alias("_gone"))
+    joined = df.join(gone, F.col(column) == F.col("_gone"), "left")
+    return joined.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
 
-    def drop_by(name: str, key: str, keys: DataFrame, key_col: str) -> DataFrame | None:
-        if name not in tables:
-            return None
-        df = tables[name]
-        return df.join(keys.select(F.col(key_col).alias(key)), key, "left_anti")
 
-    out["companies"] = companies.join(gone.select(F.col("company_id").alias("id")), "id", "left_anti")
-    for name in ("production_plants", "restaurants", "app_users", "product_groups", "products",
-                 "pos_product_mappings", "nps_questions", "system_settings", "pos_sales"):
-        new = drop_by(name, "company_id", gone, "company_id")
-        if new is not None:
-            out[name] = new
-    restaurants = tables["restaurants"].join(gone, "company_id", "left_semi").select(
-        F.col("id").alias("restaurant_id")
-    )
-    for name in ("pos_export_lines", "nps_responses", "requisitions"):
-        new = drop_by(name, "restaurant_id", restaurants, "restaurant_id")
-        if new is not None:
-            out[name] = new
-    if "requisitions" in tables and "requisition_items" in tables:
-        orders = tables["requisitions"].join(restaurants, "restaurant_id", "left_semi").select(
-            F.col("id").alias("order_id")
-        )
-        out["requisition_items"] = tables["requisition_items"].join(orders, "order_id", "left_anti")
-    if "audit_logs" in tables and "app_users" in tables:
-        users = tables["app_users"].join(gone, "company_id", "left_semi").select(
-            F.col("id").alias("_uid"), F.lit(True).alias("_gone")
-        )
-        logs = tables["audit_logs"]
-        out["audit_logs"] = logs.join(users, logs["user_id"] == F.col("_uid"), "left").select(
-            *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c)
-              if c == "user_id" else F.col(c) for c in logs.columns]
-        )
+def tenant_purge(tables: dict[str, DataFrame], domain: str) -> dict[str, DataFrame]:
+    """New versions of ``tables`` without the tenant whose ``domain`` equals ``domain`` exactly.
+
+    Rows go with their owner: branches with the tenant, orders with the branch, items with the order. Where rows that
+    stay name a removed one, such as a branch of another tenant served by a removed plant, the reference becomes NULL.
+    Audit rows stay, with the user cleared. Tables missing from ``tables`` are skipped. An unknown domain removes
+    nothing.
+    """
+    removed = {"companies": tables["companies"].where(F.col("domain") == domain).select("id")}
+    out = {"companies": tables["companies"].join(removed["companies"], "id", "left_anti")}
+    for name, owners in OWNERS.items():
+        if name not in tables or name == "companies":
+            continue
+        owners = {column: removed[owner] for column, owner in owners.items() if owner in removed}
+        named = [ids.withColumnRenamed("id", column) for column, ids in owners.items()]
+        if "id" in tables[name].columns and named:
+            lost = [tables[name].join(ids, ids.columns[0], "left_semi").select("id") for ids in named]
+            removed[name] = reduce(DataFrame.unionByName, lost).distinct()
+        kept = reduce(lambda df, ids: df.join(ids, ids.columns[0], "left_anti"), named, tables[name])
+        for column, target in REFERENCES.get(name, {}).items():
+            if target in removed:
+                kept = cleared(kept, column, removed[target])
+        out[name] = kept.select(*tables[name].columns)
     return out
 
 
 def purge_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Rows per table before and after a purge."""
-    parts = []
-    for name in sorted(before):
-        parts.append(before[name].select(F.lit(name).alias("table"), F.lit(1).alias("b"), F.lit(0).alias("a")))
-        parts.append(after[name].select(F.lit(name).alias("table"), F.lit(0).alias("b"), F.lit(1).alias("a")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table").agg(
-        F.sum("b").cast("long").alias("rows_before"), F.sum("a").cast("long").alias("rows_after")
-    ).withColumn("removed", F.col("rows_before") - F.col("rows_after"))
+    rows = lambda tables, kind: [df.select(F.lit(name).alias("table"), F.lit(kind).alias("kind")) for name, df in tables.items()]
+    counts = reduce(DataFrame.unionByName, rows(before, "before") + rows(after, "after")).groupBy("table")
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1))
+    return counts.agg(
+        count("before").alias("rows_before"), count("after").alias("rows_after"), (count("before") - count("after")).alias("removed")
+    )

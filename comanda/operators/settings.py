@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.joins import bounded
-from comanda.session import write_once
+from comanda.store import Store
 
 # Built-in defaults used when neither the tenant nor the global level gives a value.
 BUILT_IN_DEFAULTS = {"eta_days": "2", "default_language": "en"}
@@ -71,7 +71,7 @@ def settings_upsert(settings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def write_settings_snapshot(settings: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Apply ``changes`` and write the new settings table to ``output`` (a new location)."""
-    new = settings_upsert(settings, changes)
-    write_once(new, output)
-    return new
+    """Apply ``changes`` and publish the new ``system_settings`` in the store at ``output``."""
+    store = Store(settings.sparkSession, output)
+    store.publish(replaced={"system_settings": settings_upsert(settings, changes)})
+    return store.read("system_settings")

@@ -446,11 +446,11 @@ def draft_replace(requisitions: DataFrame, items: DataFrame, drafts: DataFrame,
         *[F.lit(None).cast("long").alias(c) for c in ("submitted_by_id", "shipped_by_id", "received_by_id")],
     )
     new_requisitions = requisitions.unionByName(new_headers)
-    saved = judged.where(F.col("outcome") == "replaced").select("order_id", "user_id", "items", "seq").unionByName(
-        created.select(F.col("new_id").alias("order_id"), "user_id", "items", "seq")
+    saved = judged.where(F.col("outcome") == "replaced").select("restaurant_id", "order_id", "user_id", "items").unionByName(
+        created.select("restaurant_id", F.col("new_id").alias("order_id"), "user_id", "items")
     )
-    lines = saved.select("order_id", "user_id", F.posexplode("items").alias("_pos", "it"))
-    lines = dense_ids(lines, "order_id", ["_pos"], max_id(items), name="id")
+    lines = saved.select("restaurant_id", "order_id", "user_id", F.posexplode("items").alias("_pos", "it"))
+    lines = dense_ids(lines, "restaurant_id", ["order_id", "_pos"], max_id(items), name="id")
     new_lines = lines.select(
         "id", "order_id", F.col("it.product_id").alias("product_id"),
         F.col("it.current_inventory").cast("decimal(10,2)").alias("current_inventory"),

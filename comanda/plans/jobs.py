@@ -20,10 +20,13 @@ from comanda.operators import portfolio as pf
 from comanda.operators import surveys as sv
 from comanda.operators import traffic as tr
 from comanda.plans import inputs
-from comanda.session import checkpoint_root, materialize, write_once
+from comanda.session import checkpoint_root, materialize
 from comanda.sources.tables import Tables
+from comanda.store import Store
 
 SCOPE = ["company_id", "scope"]
+#: Product pairs on one page of a portfolio report.
+PAGE_PAIRS = 1_000
 
 
 def portfolio_sections(mapped: DataFrame) -> dict[str, DataFrame]:
@@ -55,7 +58,11 @@ def _nest(df: DataFrame, name: str, order: list, keys=SCOPE) -> DataFrame:
 
 
 def portfolio_documents(sections: dict[str, DataFrame]) -> DataFrame:
-    """One document per ``(company_id, scope)`` combining every section."""
+    """The report of each ``(company_id, scope)`` as page 0, and its pairs on as many further pages as they need.
+
+    Pairs grow with the square of the products sold, so no row and no task ever holds all of a scope's. A hash deals
+    them to pages of about :data:`PAGE_PAIRS`; within a page the most frequent come first.
+    """
     kpis = sections["kpis"].select(*SCOPE, F.struct("orders", "avg_ticket", "avg_diners").alias("kpis"))
     parts = [
         _nest(sections["pareto"], "pareto", ["rank"]),
@@ -63,36 +70,37 @@ def portfolio_documents(sections: dict[str, DataFrame]) -> DataFrame:
         _nest(sections["abc_revenue"], "abc_revenue", ["rank"]),
         _nest(sections["abc_quantity"], "abc_quantity", ["rank"]),
         _nest(sections["shortlist"], "shortlist", ["abc", "position"]),
-        _nest(sections["pairs"].withColumn("_neg", -F.col("count")), "pairs", ["_neg", "p1", "p2"]),
     ]
-    doc = kpis
+    doc = kpis.withColumn("page", F.lit(0))
     for p in parts:
         doc = doc.join(p, SCOPE, "left")
-    return doc
+    pairs = materialize(sections["pairs"], "pairs")
+    pages = pairs.groupBy(*SCOPE).agg(F.ceil(F.count("*") / PAGE_PAIRS).alias("_pages"))
+    dealt = pairs.join(pages, SCOPE).withColumn("page", (F.pmod(F.xxhash64("p1", "p2"), "_pages") + 1).cast("int")).drop("_pages")
+    return doc.unionByName(_nest(dealt.withColumn("_neg", -F.col("count")), "pairs", ["_neg", "p1", "p2"], [*SCOPE, "page"]), True)
 
 
 def abc_report(spark: SparkSession, base: str) -> DataFrame:
-    """The portfolio report of every tenant and restaurant, one nested row per scope."""
+    """The portfolio report of every tenant and restaurant as nested rows; see :func:`portfolio_documents`."""
     return portfolio_documents(portfolio_sections(inputs.shared_mapped(spark, base)))
 
 
 def report_json_export(spark: SparkSession, base: str) -> DataFrame:
-    """``(company_id, scope, json)``: each scope's report as one JSON document."""
+    """``(company_id, scope, page, json)``: every page of the portfolio reports as one JSON document."""
     doc = abc_report(spark, base)
-    body = [c for c in doc.columns if c not in SCOPE]
-    return doc.select(*SCOPE, F.to_json(F.struct(*SCOPE, *body)).alias("json"))
+    return doc.select(*SCOPE, "page", F.to_json(F.struct(*doc.columns)).alias("json"))
 
 
 def write_report_json(spark: SparkSession, base: str, output: str) -> None:
-    """Write the JSON documents as text files partitioned by tenant under ``output``."""
-    write_once(report_json_export(spark, base).select("company_id", "json"), output, fmt="text",
-               partition_by=["company_id"])
+    """Write the JSON documents as text files, one per line, partitioned by tenant, to the new folder ``output``."""
+    documents = report_json_export(spark, base).select("company_id", "json")
+    documents.write.mode("errorifexists").partitionBy("company_id").text(output)
 
 
 def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFrame:
-    """Nightly job: recompute every traffic, mix, portfolio, basket and survey table under ``output``.
+    """Nightly job: recompute every traffic, mix, portfolio, basket and survey table in the store at ``output``.
 
-    Returns a manifest ``(table, path, rows)``.
+    All tables become current together, so dashboards never mix two nights. Returns ``(table, path, rows)``.
     """
     t = Tables(spark, base)
     mapped = materialize(inputs.mapped(spark, base), "mapped")
@@ -103,10 +111,14 @@ def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFr
     items = bk.basket_items(mapped)
     pairs = bk.association_pairs(items)
     sizes = bk.basket_size_distribution(items)
-    scores = sv.response_scores(t.nps_responses, t.nps_questions, t.restaurants)
-    grid = tr.traffic_grid(timed)
+    scores = materialize(sv.response_scores(t.nps_responses, t.nps_questions, t.restaurants), "response-scores")
+    grid = materialize(tr.traffic_grid(timed), "traffic-grid")
     tables = {
         "traffic_grid": grid,
+        "branch_traffic_grid": tr.traffic_grid(timed, mx.BRANCH),
+        "heatmap_margins": tr.heatmap_margins(grid),
+        "heatmap_intensity": tr.heatmap_intensity(grid),
+        "hourly_metric_profile": tr.hourly_metric_profile(grid),
         "traffic_kpis": tr.traffic_kpis(timed, tickets),
         "hourly_ticket_profile": tr.hourly_ticket_profile(tickets),
         "hourly_traffic_share": tr.hourly_traffic_share(timed),
@@ -115,6 +127,7 @@ def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFr
         "category_mix": mx.category_mix(mapped),
         "menu_quadrants": quadrants.drop("first_id"),
         "quadrant_summary": mx.quadrant_summary(quadrants),
+        "quadrant_category_revenue": mx.quadrant_category_revenue(quadrants),
         "product_ranking": mx.product_ranking(quadrants),
         "menu_engineering": mx.menu_quadrants(mx.product_mix(mapped, mx.BRANCH), mx.BRANCH).drop("first_id"),
         "product_basket_frequency": bk.product_basket_frequency(items),
@@ -123,15 +136,15 @@ def run_analytics_refresh(spark: SparkSession, base: str, output: str) -> DataFr
         "basket_kpis": bk.basket_kpis(sizes, pairs),
         "cross_sell": bk.cross_sell(pairs),
         "top_pairings": bk.top_pairings(pairs),
+        "response_scores": scores,
+        "nps_summary": sv.nps_summary(scores),
         "nps_report": sv.nps_by_scope(scores),
         "survey_answer_matrix": sv.answer_matrix(t.nps_responses, t.nps_questions, t.restaurants),
         **{f"portfolio_{k}": v for k, v in portfolio_sections(mapped).items()},
     }
-    rows = []
-    for name, df in tables.items():
-        path = f"{output}/{name}"
-        write_once(df, path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+    store = Store(spark, output)
+    store.publish(replaced=tables)
+    rows = [(name, store.paths(name)[0], store.read(name).count()) for name in tables]
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 

@@ -8,7 +8,8 @@ from comanda.operators import basket as bk
 from comanda.operators import portfolio as pf
 from comanda.operators import traffic as tr
 from comanda.plans import inputs
-from comanda.session import materialize, write_once
+from comanda.session import materialize
+from comanda.store import Store
 
 # Traffic (timed lines: mapped lines with a readable opening time).
 
@@ -73,12 +74,11 @@ def heatmap_intensity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_traffic_report(spark: SparkSession, base: str, output: str) -> None:
-    """Job: write the grid, the tenant KPI table and the hourly ticket profile under ``output``."""
+    """Job: publish the grid, the tenant KPI table and the hourly ticket profile in the store at ``output``."""
     timed = inputs.shared_timed(spark, base)
     tickets = tr.ticket_rollup(timed)
-    write_once(tr.traffic_grid(timed), f"{output}/traffic_grid")
-    write_once(tr.traffic_kpis(timed, tickets), f"{output}/traffic_kpis")
-    write_once(tr.hourly_ticket_profile(tickets), f"{output}/hourly_ticket_profile")
+    tables = {"traffic_grid": tr.traffic_grid(timed), "traffic_kpis": tr.traffic_kpis(timed, tickets)}
+    Store(spark, output).publish(replaced={**tables, "hourly_ticket_profile": tr.hourly_ticket_profile(tickets)})
 
 
 # Portfolio (mapped lines, all dates), per tenant and per restaurant.

@@ -14,8 +14,9 @@ from comanda.operators import ingest as ing
 from comanda.operators import mapping as mp
 from comanda.operators import mix as mx
 from comanda.plans import inputs
-from comanda.session import write_once
+from comanda.session import materialize
 from comanda.sources.tables import Tables
+from comanda.store import Store
 
 
 def pos_clean_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -88,49 +89,67 @@ def menu_engineering_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_menu_engineering_report(spark: SparkSession, base: str, output: str) -> None:
-    """Write the per-branch quadrant table partitioned by tenant."""
-    write_once(menu_engineering_report(spark, base), output, partition_by=["company_id"])
+    """Publish the per-branch quadrants as ``menu_engineering`` in the store at ``output``."""
+    Store(spark, output).publish(replaced={"menu_engineering": menu_engineering_report(spark, base)})
+
+
+def apply_uploads(store: Store, raw: DataFrame, restaurants: DataFrame, run: str | None = None) -> int:
+    """Merge raw till uploads into the stored table ``pos_sales``; returns the number of lines that were new.
+
+    Only the branches that the uploads belong to are read and written again. Lines that arrive twice count once, also
+    in another run, and a ``run`` that was published before does nothing. A table written in between cuts the lineage.
+    """
+    if run and store.has_run(run):
+        return 0
+    lines = materialize(ing.upload_lines(raw, restaurants), "uploads")
+    branches = [r.restaurant_id for r in lines.select("restaurant_id").distinct().collect()]
+    current = store.read("pos_sales", branches)
+    fresh = materialize(ing.unseen_lines(current, lines), "new-lines")
+    imported = fresh.count()
+    if imported:
+        store.publish(run, parted={"pos_sales": (ing.merge_uploads(current, fresh), "restaurant_id")})
+    return imported
 
 
 def run_pos_ingest(spark: SparkSession, base: str, output: str) -> int:
-    """Job: build the cleaned sales table from all uploads and write it to ``output``.
+    """Job: bring the sales table in the store at ``output`` up to date with all uploads under ``base``.
 
-    The result is a pure function of the uploads: a rerun with the same
-    arguments finds the finished table and leaves it as it is. Returns the
-    number of stored lines.
+    Repeating it changes nothing, and uploads that came since are merged in. Returns the number of stored lines; read
+    them with ``Store(spark, output).read("pos_sales")``.
     """
-    write_once(inputs.sales(spark, base), output, partition_by=["company_id"])
-    return spark.read.parquet(output).count()
+    store, tables = Store(spark, output), Tables(spark, base)
+    apply_uploads(store, tables.pos_export_lines, tables.restaurants)
+    return store.read("pos_sales").count()
 
 
 def run_replace_tickets(spark: SparkSession, snapshot: DataFrame, batch_raw: DataFrame, base: str, output: str) -> int:
-    """Job: merge a batch of raw uploads into a sales snapshot and write the result to ``output``.
+    """Job: merge a batch of raw uploads into a sales snapshot and publish the result in the store at ``output``.
 
-    ``snapshot`` is a stored sales table; ``batch_raw`` holds raw till lines of
-    the new uploads. Returns the number of batch lines imported (kept lines of
-    the batch that survive within it).
+    ``snapshot`` is a sales table from anywhere; ``batch_raw`` holds raw till lines of the new uploads. Returns the
+    number of batch lines imported (kept lines of the batch that survive within it).
     """
-    batch = ing.upload_lines(batch_raw, Tables(spark, base).restaurants)
-    merged = ing.replace_tickets(snapshot, batch)
-    write_once(merged, output, partition_by=["company_id"])
+    batch = materialize(ing.upload_lines(batch_raw, Tables(spark, base).restaurants), "uploads")
+    Store(spark, output).publish(parted={"pos_sales": (ing.replace_tickets(snapshot, batch), "restaurant_id")})
     return ing.surviving_lines(batch).count()
 
 
-def run_mapping_upsert(spark: SparkSession, base: str, changes: DataFrame, output: str, at=None) -> DataFrame:
-    """Job: apply mapping edits; writes the new mappings snapshot and one audit row per tenant batch.
+def run_mapping_upsert(spark: SparkSession, base: str, changes: DataFrame, output: str, run: str, at=None) -> DataFrame:
+    """Job: apply mapping edits to the store at ``output``, which starts from the mappings under ``base``.
 
-    Returns the audit rows (one per tenant with changes).
+    Publishes ``pos_product_mappings`` and one audit row per tenant with changes. ``run`` names the batch of edits: a
+    batch that was published before changes nothing. Returns the batch's audit rows.
     """
-    new = mp.mapping_upsert(Tables(spark, base).pos_product_mappings, changes)
-    write_once(new, f"{output}/pos_product_mappings")
-    per_tenant = changes.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
-    when = F.current_timestamp() if at is None else F.lit(at)
-    audit = au.audit_rows(
-        per_tenant, F.col("company_id"), F.lit(None), "Update Sales Mappings", "POSProductMapping", F.lit(None),
-        F.format_string("Updated %d product mappings.", F.col("n")), when,
-    )
-    write_once(audit, f"{output}/audit_rows")
-    return audit
+    store = Store(spark, output)
+    if not store.has_run(run):
+        current = store.read("pos_product_mappings", default=Tables(spark, base).pos_product_mappings)
+        per_tenant = changes.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+        when = F.current_timestamp() if at is None else F.lit(at)
+        audit = au.audit_rows(
+            per_tenant, au.event_id(run, "company_id"), F.lit(None), "Update Sales Mappings", "POSProductMapping", F.lit(None),
+            F.format_string("Updated %d product mappings.", F.col("n")), when,
+        )
+        store.publish(run, replaced={"pos_product_mappings": mp.mapping_upsert(current, changes, at)}, appended={"audit_logs": audit})
+    return store.read("audit_logs", [run])
 
 
 def restaurant_scope(df: DataFrame, restaurant_id: int | None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.operators import surveys as sv
-from comanda.session import materialize, write_once
+from comanda.session import materialize
 from comanda.sources.tables import Tables
+from comanda.store import Store
 
 
 def survey_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -32,15 +33,13 @@ def survey_answer_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_survey_tables(spark: SparkSession, base: str, output: str) -> None:
-    """Job: write the flat responses and answers tables under ``output``."""
+    """Job: publish the flat ``responses`` and ``answers`` in the store at ``output``."""
     responses = Tables(spark, base).nps_responses
-    write_once(sv.flat_responses(responses), f"{output}/responses")
-    write_once(sv.flat_answers(responses), f"{output}/answers")
+    Store(spark, output).publish(replaced={"responses": sv.flat_responses(responses), "answers": sv.flat_answers(responses)})
 
 
 def run_nps_report(spark: SparkSession, base: str, output: str) -> None:
-    """Job: score all responses, write scores, the NPS report and the answer matrix under ``output``."""
+    """Job: score all responses; publish scores, the NPS report and the answer matrix in the store at ``output``."""
     scores = materialize(response_scores(spark, base), "response_scores")
-    write_once(scores, f"{output}/response_scores")
-    write_once(sv.nps_by_scope(scores), f"{output}/nps_report")
-    write_once(survey_answer_matrix(spark, base), f"{output}/survey_answer_matrix")
+    tables = {"response_scores": scores, "nps_report": sv.nps_by_scope(scores), "survey_answer_matrix": survey_answer_matrix(spark, base)}
+    Store(spark, output).publish(replaced=tables)

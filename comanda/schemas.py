@@ -193,3 +193,33 @@ TABLES = {
     "system_settings": SYSTEM_SETTINGS,
     "audit_logs": AUDIT_LOGS,
 }
+
+# What a row belongs to: it can't exist without. A table stands after those it refers to.
+OWNERS = {
+    "companies": {},
+    "production_plants": {"company_id": "companies"},
+    "restaurants": {"company_id": "companies"},
+    "app_users": {"company_id": "companies"},
+    "product_groups": {"company_id": "companies"},
+    "products": {"company_id": "companies"},
+    "pos_product_mappings": {"company_id": "companies"},
+    "nps_questions": {"company_id": "companies"},
+    "system_settings": {"company_id": "companies"},
+    "pos_export_lines": {"restaurant_id": "restaurants"},
+    "pos_sales": {"restaurant_id": "restaurants"},
+    "nps_responses": {"restaurant_id": "restaurants"},
+    "requisitions": {"restaurant_id": "restaurants"},
+    "requisition_items": {"order_id": "requisitions"},
+    "audit_logs": {},
+}
+
+# Other references, which are emptied when what they name is removed.
+REFERENCES = {
+    "restaurants": {"production_plant_id": "production_plants"},
+    "app_users": {"restaurant_id": "restaurants", "production_plant_id": "production_plants"},
+    "products": {"group_id": "product_groups"},
+    "pos_export_lines": {"uploaded_by": "app_users"},
+    "requisitions": {"submitted_by_id": "app_users", "shipped_by_id": "app_users", "received_by_id": "app_users"},
+    "requisition_items": {"product_id": "products", "edited_by_id": "app_users"},
+    "audit_logs": {"user_id": "app_users"},
+}

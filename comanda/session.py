@@ -51,29 +51,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/comanda/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def is_written(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a completed write is already there.
-
-    Jobs are deterministic functions of their inputs, so a rerun with the same
-    arguments finds its earlier output and leaves it as it is: reruns are
-    idempotent and nothing is ever overwritten or deleted. Returns True when
-    this call wrote the output.
-    """
-    if is_written(df.sparkSession, path):
-        return False
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(path)
-    return True

@@ -1,14 +1,12 @@
 """Continuous ingestion of till uploads and guest surveys with Structured Streaming.
 
-Till uploads: the stream cleans and types each arriving upload (stateless) and
-appends its kept lines to a Parquet log through Spark's file sink, whose
-commit log together with the query checkpoint applies every upload exactly
-once across stops and restarts. The current sales table is the ticket
-replacement rule evaluated over that log: a line survives unless a later
-upload of its restaurant carries the same non-blank ticket. The rule depends
-only on the upload order ``(uploaded_at, upload_id)``, not on when a file was
-processed, so late corrections (months after the week they cover) are never
-dropped and no watermark is used.
+Till uploads: each micro-batch of uploads is merged into the stored sales table
+(:func:`comanda.plans.sales.apply_uploads`), which is current after every batch
+and read as it is. The table holds each ticket's latest upload, by the upload
+order ``(uploaded_at, upload_id)`` and not by when a file was processed. So late
+corrections (months after the week they cover) are never dropped, and no
+watermark is used. A batch that Spark repeats after a stop, or an upload that is
+delivered twice, finds its lines stored and adds nothing.
 
 Surveys: each submission is flattened into answer rows as it arrives and
 appended (file sink, exactly once) to the answers table; the responses table
@@ -20,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda import schemas
-from comanda.operators import ingest as ing
 from comanda.operators import surveys as sv
+from comanda.plans.sales import apply_uploads
 from comanda.sources.tables import read_table
+from comanda.store import Store
 
 
 def pos_upload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 10) -> DataFrame:
@@ -35,24 +34,27 @@ def pos_upload_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def start_pos_ingest(
-    spark: SparkSession, landing: str, base: str, lines_out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, base: str, sales: str, checkpoint: str, available_now: bool = True
 ):
-    """Start the upload stream: clean each upload and append its kept lines to ``lines_out``.
+    """Start the upload stream: merge arriving uploads into ``pos_sales`` in the store at ``sales``.
 
     ``base`` holds the restaurants table (a fixed dimension). Returns the
     running ``StreamingQuery``.
     """
     restaurants = read_table(spark, base, "restaurants")
-    lines = ing.upload_lines(pos_upload_stream(spark, landing), restaurants)
-    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    store = Store(spark, sales)
+
+    def merge(uploads: DataFrame, batch: int) -> None:
+        apply_uploads(store, uploads, restaurants, f"{checkpoint}#{batch}")
+
+    writer = pos_upload_stream(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(lines_out)
+    return writer.start()
 
 
-def current_sales(spark: SparkSession, lines_out: str) -> DataFrame:
+def current_sales(spark: SparkSession, sales: str) -> DataFrame:
     """The sales table as of the uploads applied so far."""
-    log = spark.read.schema(schemas.POS_SALES).parquet(lines_out)
-    return ing.surviving_lines(log).select(*ing.SALES_COLUMNS)
+    return Store(spark, sales).read("pos_sales")
 
 
 def survey_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 10) -> DataFrame:

@@ -91,3 +91,18 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-9) ->
         if len(problems) > 10:
             break
     return problems
+
+
+def rows_of(spark, name: str, rows: list[dict]):
+    """A table with its declared schema from rows that name only the columns a test needs."""
+    from comanda.schemas import TABLES
+
+    schema = TABLES[name]
+    return spark.createDataFrame([tuple(row.get(column) for column in schema.fieldNames()) for row in rows], schema)
+
+
+def write_tables(spark, folder, **tables: list[dict]) -> str:
+    """Store tables under ``folder``; returns it as the base folder for reports and jobs."""
+    for name, rows in tables.items():
+        rows_of(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

@@ -1,9 +1,9 @@
-"""Job entry points: outputs written once, reruns leave them as they are."""
+"""Job entry points over the stored tables: what they publish, and reruns."""
 
 import tempfile
 
 from comanda.plans import jobs, reports, sales, surveys
-from comanda.session import is_written
+from comanda.store import Store
 
 
 def _scratch():
@@ -16,8 +16,7 @@ def test_pos_ingest_job_is_idempotent(spark, data_dir):
     first = sales.run_pos_ingest(spark, base, out)
     second = sales.run_pos_ingest(spark, base, out)
     assert first == second == sales.pos_ingest(spark, base).count()
-    assert is_written(spark, out)
-    assert "company_id" in spark.read.parquet(out).columns
+    assert Store(spark, out).read("pos_sales").exceptAll(sales.pos_ingest(spark, base)).isEmpty()
 
 
 def test_report_jobs_write_their_tables(spark, data_dir):
@@ -25,15 +24,41 @@ def test_report_jobs_write_their_tables(spark, data_dir):
     root = _scratch()
     reports.write_traffic_report(spark, base, f"{root}/traffic")
     for name in ("traffic_grid", "traffic_kpis", "hourly_ticket_profile"):
-        assert spark.read.parquet(f"{root}/traffic/{name}").count() > 0
+        assert Store(spark, f"{root}/traffic").read(name).count() > 0
     surveys.run_nps_report(spark, base, f"{root}/nps")
-    assert spark.read.parquet(f"{root}/nps/nps_report").count() > 0
+    assert Store(spark, f"{root}/nps").read("nps_report").count() > 0
     jobs.write_report_json(spark, base, f"{root}/json")
     docs = spark.read.text(f"{root}/json")
     assert docs.count() == jobs.abc_report(spark, base).count()
-    manifest = jobs.run_analytics_refresh(spark, base, f"{root}/nightly").collect()
-    assert {r.table for r in manifest} >= {"traffic_grid", "menu_quadrants", "association_pairs", "nps_report"}
-    assert all(r.rows >= 0 for r in manifest)
+
+
+def test_nightly_tables_equal_the_reports(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    written = jobs.run_analytics_refresh(spark, base, f"{_scratch()}/nightly").collect()
+    rows = {r.table: r.rows for r in written}
+    expected = {
+        "traffic_grid": reports.traffic_report, "branch_traffic_grid": reports.branch_traffic_report, "heatmap_margins": reports.heatmap_margins,
+        "heatmap_intensity": reports.heatmap_intensity, "hourly_metric_profile": reports.hourly_metric_profile, "menu_quadrants": sales.menu_quadrants,
+        "quadrant_category_revenue": sales.quadrant_category_revenue, "association_pairs": reports.association_pairs,
+        "response_scores": surveys.response_scores, "nps_summary": surveys.nps_summary, "nps_report": surveys.nps_report,
+        "portfolio_pairs": reports.pair_cooccurrence,
+    }
+    for name, report in expected.items():
+        wanted = report(spark, base)
+        table = spark.read.parquet(next(r.path for r in written if r.table == name))
+        assert rows[name] == wanted.count() > 0, name
+        if name in ("heatmap_intensity", "quadrant_category_revenue", "nps_summary", "portfolio_pairs"):
+            assert table.select(*wanted.columns).exceptAll(wanted).isEmpty(), name
+
+
+def test_long_lists_of_pairs_are_split_into_pages(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "PAGE_PAIRS", 20)
+    base = f"{data_dir}/sf0.001"
+    report = jobs.abc_report(spark, base).select("company_id", "scope", "page", "kpis", "pairs").collect()
+    pairs = [(r.company_id, r.scope, p.p1, p.p2, p["count"]) for r in report for p in r.pairs or []]
+    assert sorted(map(str, pairs)) == sorted(str(tuple(r)) for r in reports.pair_cooccurrence(spark, base).select("company_id", "scope", "p1", "p2", "count").collect())
+    assert max(len(r.pairs or []) for r in report) < 60 and max(r.page for r in report) > 5
+    assert all((r.page == 0) == (r.kpis is not None) == (r.pairs is None) for r in report)
 
 
 def test_audit_append_adds_nothing_on_rerun(spark, data_dir):
@@ -64,13 +89,13 @@ def test_ledger_jobs_write_snapshots_rejects_and_audit(spark, data_dir):
     )
     eta = st.resolve_settings(t.companies, spark.createDataFrame([], "company_id bigint, setting_key string, "
                                                                      "setting_value string"))
-    results = supply_cycle.run_submit(spark, base, submits, eta, f"{root}/submit")
+    ledger = supply_cycle.Ledger(spark, base, f"{root}/ledger")
+    results = ledger.submit("first", lambda requisitions, items: submits, eta)
     accepted = results.where("accepted").count()
-    assert spark.read.parquet(f"{root}/submit/audit_rows").count() == accepted
-    assert spark.read.parquet(f"{root}/submit/rejects").count() == results.count() - accepted
-    new = spark.read.parquet(f"{root}/submit/requisitions")
-    assert new.count() == t.requisitions.count()
-    assert new.where("status = 'Draft'").count() == t.requisitions.where("status = 'Draft'").count() - accepted
+    assert ledger.store.read("audit_logs").count() == accepted > 0
+    assert ledger.store.read("rejects").count() == results.count() - accepted
+    assert ledger.requisitions.count() == t.requisitions.count()
+    assert ledger.requisitions.where("status = 'Draft'").count() == t.requisitions.where("status = 'Draft'").count() - accepted
 
 
 def test_merge_jobs_write_new_snapshots(spark, data_dir):
@@ -85,19 +110,19 @@ def test_merge_jobs_write_new_snapshots(spark, data_dir):
     raw = t.pos_export_lines
     cut = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
     sales.run_pos_ingest(spark, base, f"{root}/sales")
-    snapshot = spark.read.parquet(f"{root}/sales")
+    snapshot = Store(spark, f"{root}/sales").read("pos_sales")
     imported = sales.run_replace_tickets(spark, snapshot, raw.where(F.col("uploaded_at") >= cut), base, f"{root}/merged")
     assert imported > 0
     # Re-applying uploads the snapshot already holds leaves every ticket as it was.
-    assert spark.read.parquet(f"{root}/merged").where("order_ref != ''").count() == \
+    assert Store(spark, f"{root}/merged").read("pos_sales").where("order_ref != ''").count() == \
         snapshot.where("order_ref != ''").count()
     changes = t.pos_product_mappings.limit(3).select(
         "company_id", "product_name", F.lit(None).cast("string").alias("alternative_name"),
         F.lit("Platos").alias("category_name"), F.lit(True).alias("is_ignored"), F.col("id").alias("seq"))
-    audit = sales.run_mapping_upsert(spark, base, changes, f"{root}/mappings")
+    audit = sales.run_mapping_upsert(spark, base, changes, f"{root}/mappings", "edits")
     assert audit.count() == changes.select("company_id").distinct().count()
-    assert spark.read.parquet(f"{root}/mappings/pos_product_mappings").count() == t.pos_product_mappings.count()
+    assert Store(spark, f"{root}/mappings").read("pos_product_mappings").count() == t.pos_product_mappings.count()
     settings = spark.createDataFrame([(None, "eta_days", "2")], "company_id bigint, setting_key string, setting_value string")
     new = st.write_settings_snapshot(settings, spark.createDataFrame(
         [(1, "eta_days", "4")], "company_id bigint, setting_key string, setting_value string"), f"{root}/settings")
-    assert spark.read.parquet(f"{root}/settings").count() == new.count() == 2
+    assert new.count() == 2
