@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.joins import bounded
-from comanda.functions.numbers import locale_decimal, locale_whole, plain_double
+from comanda.functions.numbers import locale_decimal, locale_number_text, locale_whole, plain_double
 from comanda.functions.text import clean_text, has_text, is_separator, strip_text, title_case
+from comanda.functions.times import parse_open_time
 
 _TEXT_OUT = ("order_ref", "date_open", "date_close", "payment_method", "product_name")
 
@@ -249,3 +250,26 @@ def unit_priced_lines(raw: DataFrame, branch_col: str = "restaurant_id") -> Data
         plain_double(F.col("diners"), 1.0).alias("diners"),
         (q * plain_double(F.col("price_with_tax"), 0.0)).alias("revenue"),
     )
+
+
+def quarantined_lines(raw: DataFrame) -> DataFrame:
+    """One row for each issue of a raw till line: what ingestion drops, counts as 0 or can't place in time.
+
+    ``value`` is the text as the file has it. A line without a product or of a separator has that issue only. Blank
+    amounts are no issue, as tills leave them out.
+    """
+    name, text = clean_text(F.col("product_name")), lambda column: F.col(column)
+    issue = lambda kind, column, found: F.when(found, F.struct(F.lit(kind).alias("issue"), text(column).alias("value")))
+    unread = lambda column, kind: has_text(text(column)) & locale_number_text(text(column)).try_cast(kind).isNull()
+    dropped = (name == "") | is_separator(name)
+    issues = F.array(
+        issue("blank_product", "product_name", name == ""),
+        issue("separator", "product_name", is_separator(name)),
+        issue("unreadable_time", "date_open", ~dropped & parse_open_time(clean_text(text("date_open"))).isNull()),
+        issue("unreadable_quantity", "quantity", ~dropped & unread("quantity", "decimal(10,2)")),
+        issue("unreadable_diners", "diners", ~dropped & unread("diners", "double")),
+        issue("unreadable_price", "price_with_tax", ~dropped & unread("price_with_tax", "decimal(12,2)")),
+        issue("unreadable_tip", "total_tip", ~dropped & unread("total_tip", "decimal(12,2)")),
+    )
+    found = raw.select("line_id", "upload_id", "restaurant_id", "source_file", "line_no", F.inline(F.array_compact(issues)))
+    return found.select("line_id", "issue", "upload_id", "restaurant_id", "source_file", "line_no", "value")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,3 +114,31 @@ def mapping_upsert(mappings: DataFrame, changes: DataFrame, at=None) -> DataFram
     added = dense_ids(judged.where("id IS NULL").drop("id"), "company_id", ["product_name"], max_id(mappings))
     added = added.withColumn("created_at", now.cast("timestamp_ntz"))
     return untouched.unionByName(judged.where("id IS NOT NULL")).unionByName(added).select(*mappings.columns)
+
+
+def spelling_key(name: str) -> str:
+    """What all spellings of a name share: no accents, lower case, single spaces."""
+    letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+    return re.sub(r"\s+", " ", "".join(letters).lower())
+
+
+def alias_suggestions(sales: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Sold names that are other spellings of a tenant's product, with the spelling that has the most sales lines.
+
+    Names that are ignored or have an alias already are settled and take no part. So once all suggestions are saved as
+    aliases, none are left. Lines are counted per name first: only distinct names are compared.
+    """
+
+    @F.pandas_udf("string")
+    def spelling(names: pd.Series) -> pd.Series:  # Spark has no function that decomposes characters
+        return names.map(spelling_key)
+
+    keys = ["company_id", "product_name"]
+    settled = mappings.where(F.coalesce("is_ignored", F.lit(False)) | (F.coalesce("alternative_name", F.lit("")) != ""))
+    names = sales.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("price_with_tax").cast("decimal(22,2)").alias("revenue"), F.min("id").alias("first_id"))
+    names = names.join(settled.select(*keys), keys, "left_anti").withColumn("spelling", spelling("product_name"))
+    best = names.groupBy("company_id", "spelling").agg(
+        F.max_by("product_name", F.struct("lines", -F.col("first_id"))).alias("suggested_name"), F.count("*").alias("spellings")
+    )
+    found = names.join(best.where("spellings > 1"), ["company_id", "spelling"]).where("product_name <> suggested_name")
+    return found.select(*keys, "suggested_name", "lines", "revenue")

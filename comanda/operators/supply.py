@@ -9,6 +9,8 @@ the smallest id. Within one batch the first valid command per order wins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,23 +181,12 @@ def lookup_orders(requisitions: DataFrame) -> DataFrame:
     ).select("o.*")
 
 
-def order_sheet(
-    requisitions: DataFrame,
-    items: DataFrame,
-    restaurants: DataFrame,
-    users: DataFrame,
-    products: DataFrame,
-    group_id: int | None = None,
-    required_only: bool = False,
-) -> DataFrame:
-    """For each ordered restaurant-day, the tenant's active catalog overlaid with that day's order.
+def _overlaid(orders: DataFrame, items: DataFrame, restaurants: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """The active catalog of each order's tenant, with what the order says about every product.
 
-    ``group_id`` narrows the sheet to one product group; ``required_only`` keeps
-    the lines with a positive requirement, as the sheet's filter does.
+    ``orders`` has ``restaurant_id``, ``order_date``, ``order_id`` (NULL where there is none yet), ``status`` and
+    ``delivery_date``. Of an order's items for one product the latest counts.
     """
-    orders = lookup_orders(requisitions).select(
-        "restaurant_id", "order_date", F.col("id").alias("order_id"), "status", "delivery_date"
-    )
     rest = restaurants.select(F.col("id").alias("restaurant_id"), "company_id")
     active = products.where(F.col("is_active")).select(
         "company_id", F.col("id").alias("product_id"), "sku", F.col("name").alias("product_name"), "group_id"
@@ -203,11 +194,10 @@ def order_sheet(
     last_item = items.groupBy("order_id", "product_id").agg(
         F.max_by(F.struct("current_inventory", "required_quantity", "edited_by_id"), "id").alias("i")
     )
-    if group_id is not None:
-        active = active.where(F.col("group_id") == group_id)
-    sheet = orders.join(bounded(rest), "restaurant_id").join(bounded(active), "company_id")
-    out = (
-        sheet.join(last_item, ["order_id", "product_id"], "left")
+    return (
+        orders.join(bounded(rest), "restaurant_id")
+        .join(bounded(active), "company_id")
+        .join(last_item, ["order_id", "product_id"], "left")
         .join(_usernames(users, "_editor", "edited_by"), F.col("i.edited_by_id") == F.col("_editor"), "left")
         .select(
             "restaurant_id", "order_date", "product_id", "sku", "product_name", "group_id",
@@ -216,9 +206,48 @@ def order_sheet(
             "edited_by", "status", "delivery_date",
         )
     )
+
+
+def _sheet_orders(requisitions: DataFrame) -> DataFrame:
+    return lookup_orders(requisitions).select("restaurant_id", "order_date", F.col("id").alias("order_id"), "status", "delivery_date")
+
+
+def order_sheet(
+    requisitions: DataFrame,
+    items: DataFrame,
+    restaurants: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    group_id: int | None = None,
+    required_only: bool = False,
+) -> DataFrame:
+    """For each ordered restaurant-day, the tenant's active catalog overlaid with that day's order.
+
+    ``group_id`` narrows the sheet to one product group; ``required_only`` keeps
+    the lines with a positive requirement, as the sheet's filter does.
+    """
+    if group_id is not None:
+        products = products.where(F.col("group_id") == group_id)
+    out = _overlaid(_sheet_orders(requisitions), items, restaurants, users, products)
     return out.where(F.col("required_quantity") > 0) if required_only else out
 
 
+def order_sheet_for_day(
+    requisitions: DataFrame, items: DataFrame, restaurants: DataFrame, users: DataFrame, products: DataFrame, day: dt.date
+) -> DataFrame:
+    """The ordering sheet of every restaurant for one day, also where no order exists yet (status 'None')."""
+    on_day = requisitions.where(F.col("order_date") == F.lit(day))
+    found = _sheet_orders(on_day).drop("order_date")
+    orders = restaurants.select(F.col("id").alias("restaurant_id"), F.lit(day).alias("order_date")).join(found, "restaurant_id", "left")
+    orders = orders.withColumn("status", F.when(F.col("order_id").isNull(), "None").otherwise(F.col("status")))
+    ordered = items.join(on_day.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    sheet = _overlaid(orders, ordered, restaurants, users, products)
+    return sheet.withColumn("editable", F.col("status").isin(DRAFT, "None")).select(
+        "restaurant_id", "product_id", "order_date", "sku", "product_name", "group_id", "current_inventory", "required_quantity",
+        "edited_by", "status", "editable", "delivery_date",
+    )
+
+
 def draft_lines(requisitions: DataFrame, items: DataFrame) -> DataFrame:
     """Items of Draft orders prepared for sending: NULL numbers as 0, required > 0 kept,
     zero stock flagged per line and per order."""

@@ -143,3 +143,19 @@ def answer_matrix(responses: DataFrame, questions: DataFrame, restaurants: DataF
         F.map_from_entries(entries).alias("answers"),
         qids.alias("question_ids"),
     )
+
+
+def ticket_links(scores: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The ticket that each scored response rates: its columns with ``order_ref``, for responses that name a known ticket.
+
+    Guests type the number with spaces or a leading '#'. Tickets are those of the response's own restaurant.
+    """
+    typed = strip_text(F.regexp_replace(strip_text(F.col("receipt_ref")), "^#", ""))
+    tickets = mapped.where(F.col("order_ref") != "").select("restaurant_id", "order_ref").distinct()
+    return scores.withColumn("order_ref", typed).join(tickets, ["restaurant_id", "order_ref"])
+
+
+def nps_by_product(links: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Net Promoter Score of every product over the responses to tickets that hold it, each counted once per name."""
+    sold = mapped.select("restaurant_id", "order_ref", "name").distinct()
+    return nps_summary(links.join(sold, ["restaurant_id", "order_ref"]), by=("company_id", "name"), with_pcts=False)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.operators import audit as au
 from comanda.operators import catalog as ct
@@ -102,3 +105,10 @@ def audit_recent(spark: SparkSession, base: str) -> DataFrame:
 def run_audit_append(spark: SparkSession, base: str, audit_path: str) -> int:
     """Job: append the audit rows of all till uploads to the log at ``audit_path``; reruns add nothing."""
     return au.append_audit(spark, audit_path, audit_append(spark, base))
+
+
+def order_sheet_for_day(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    """The ordering sheet of every restaurant for one day, by default the latest with an order; new orders start here."""
+    t = Tables(spark, base)
+    day = day or t.requisitions.agg(F.max("order_date")).first()[0] or dt.date.today()
+    return sp.order_sheet_for_day(t.requisitions, t.requisition_items, t.restaurants, t.app_users, t.products, day)

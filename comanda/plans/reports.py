@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.operators import basket as bk
 from comanda.operators import portfolio as pf
@@ -73,6 +74,22 @@ def heatmap_intensity(spark: SparkSession, base: str) -> DataFrame:
     return tr.heatmap_intensity(heatmap_sales(spark, base))
 
 
+def traffic_kpis_by_branch(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic figures of every restaurant and, as scope 'total', of every tenant; tickets belong to their restaurant."""
+    timed = inputs.shared_timed(spark, base)
+    tickets = tr.ticket_rollup(timed, bk.BRANCH)
+    branches = tr.traffic_kpis(timed, tickets, bk.BRANCH).withColumn("scope", F.col("restaurant_id").cast("string"))
+    tenants = tr.traffic_kpis(timed, tickets).withColumn("scope", F.lit("total"))
+    columns = ["company_id", "scope", "total_sales", "total_orders", "avg_ticket", "avg_diners", "peak_hour"]
+    return branches.select(*columns).unionByName(tenants.select(*columns))
+
+
+def hourly_ticket_profile_by_branch(spark: SparkSession, base: str) -> DataFrame:
+    """Mean ticket and ticket count for each hour in which a restaurant's tickets open."""
+    profile = tr.hourly_ticket_profile(tr.ticket_rollup(inputs.timed(spark, base), bk.BRANCH), bk.BRANCH)
+    return profile.select("restaurant_id", "hour", "company_id", "avg_ticket", "orders", "r")
+
+
 def write_traffic_report(spark: SparkSession, base: str, output: str) -> None:
     """Job: publish the grid, the tenant KPI table and the hourly ticket profile in the store at ``output``."""
     timed = inputs.shared_timed(spark, base)
@@ -117,9 +134,9 @@ def pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
 # Market basket (mapped lines with a non-blank ticket, all dates).
 
 
-def _items(spark, base):
+def _items(spark, base, by=bk.TENANT):
     """Basket items, written once: every basket report reads them from several branches."""
-    return materialize(bk.basket_items(inputs.mapped(spark, base)), "basket-items")
+    return materialize(bk.basket_items(inputs.mapped(spark, base), by), "basket-items")
 
 
 def product_basket_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -145,3 +162,20 @@ def cross_sell(spark: SparkSession, base: str) -> DataFrame:
 
 def top_pairings(spark: SparkSession, base: str) -> DataFrame:
     return bk.top_pairings(association_pairs(spark, base))
+
+
+def branch_basket_report(spark: SparkSession, base: str) -> DataFrame:
+    """Product pairs bought together more than chance, computed for every restaurant on its own."""
+    return bk.association_pairs(_items(spark, base, bk.BRANCH), by=bk.BRANCH)
+
+
+def run_branch_basket_report(spark: SparkSession, base: str, output: str) -> None:
+    """Job: publish the pairs, basket sizes, basket counts per product and total baskets of every restaurant."""
+    items = _items(spark, base, bk.BRANCH)
+    tables = {
+        "branch_pairs": bk.association_pairs(items, by=bk.BRANCH),
+        "branch_basket_sizes": bk.basket_size_distribution(items, bk.BRANCH),
+        "branch_product_baskets": bk.product_basket_frequency(items, bk.BRANCH).drop("first_id"),
+        "branch_baskets": bk.basket_counts(items, bk.BRANCH),
+    }
+    Store(spark, output).publish(replaced=tables)

@@ -6,10 +6,13 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators import audit as au
+from comanda.operators import forecast as fc
 from comanda.operators import ingest as ing
 from comanda.operators import mapping as mp
 from comanda.operators import mix as mx
@@ -88,6 +91,40 @@ def menu_engineering_report(spark: SparkSession, base: str) -> DataFrame:
     return _quadrants(spark, base, mx.BRANCH).drop("first_id")
 
 
+def alias_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Sold names that are other spellings of a product, with the alias that would unite them."""
+    return mp.alias_suggestions(inputs.sales(spark, base), Tables(spark, base).pos_product_mappings)
+
+
+def pos_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every issue of every raw till line, with the offending text."""
+    return ing.quarantined_lines(Tables(spark, base).pos_export_lines)
+
+
+def run_pos_quarantine(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Job: publish ``quarantined_lines`` and ``quarantine_counts``, the lines per upload and issue, in the store at
+    ``output``; returns the counts."""
+    store, lines = Store(spark, output), materialize(pos_quarantine(spark, base), "quarantine")
+    counts = lines.groupBy("upload_id", "issue").agg(F.count("*").alias("lines"))
+    store.publish(replaced={"quarantined_lines": lines, "quarantine_counts": counts})
+    return store.read("quarantine_counts")
+
+
+def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each restaurant's forecast for the latest four weeks, made from what came before them, and its actual sales."""
+    return fc.backtest(materialize(fc.daily_sales(inputs.timed(spark, base)), "daily-sales"))
+
+
+def run_sales_forecast(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Job: publish ``sales_forecast``, the four weeks after the latest date, in the store at ``output``; returns it."""
+    daily, store = materialize(fc.daily_sales(inputs.timed(spark, base)), "daily-sales"), Store(spark, output)
+    latest = daily.agg(F.max("date")).first()[0]
+    if latest is None:
+        raise ValueError("there are no sales to forecast from")
+    store.publish(replaced={"sales_forecast": fc.forecast(daily, latest + dt.timedelta(1))})
+    return store.read("sales_forecast")
+
+
 def write_menu_engineering_report(spark: SparkSession, base: str, output: str) -> None:
     """Publish the per-branch quadrants as ``menu_engineering`` in the store at ``output``."""
     Store(spark, output).publish(replaced={"menu_engineering": menu_engineering_report(spark, base)})

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.operators import surveys as sv
+from comanda.plans import inputs
 from comanda.session import materialize
 from comanda.sources.tables import Tables
 from comanda.store import Store
@@ -32,6 +34,21 @@ def survey_answer_matrix(spark: SparkSession, base: str) -> DataFrame:
     return sv.answer_matrix(t.nps_responses, t.nps_questions, t.restaurants)
 
 
+def nps_by_product(spark: SparkSession, base: str) -> DataFrame:
+    """Net Promoter Score of every product on the tickets that guests rated."""
+    mapped = inputs.shared_mapped(spark, base)
+    return sv.nps_by_product(sv.ticket_links(response_scores(spark, base), mapped), mapped)
+
+
+def run_nps_by_product(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Job: publish ``ticket_links`` (the ticket of each response) and ``nps_by_product`` in the store at ``output``."""
+    mapped, store = inputs.shared_mapped(spark, base), Store(spark, output)
+    links = materialize(sv.ticket_links(response_scores(spark, base), mapped), "ticket-links")
+    link = links.select(F.col("id").alias("response_id"), "restaurant_id", "order_ref")
+    store.publish(replaced={"ticket_links": link, "nps_by_product": sv.nps_by_product(links, mapped)})
+    return store.read("nps_by_product")
+
+
 def write_survey_tables(spark: SparkSession, base: str, output: str) -> None:
     """Job: publish the flat ``responses`` and ``answers`` in the store at ``output``."""
     responses = Tables(spark, base).nps_responses
