@@ -63,6 +63,21 @@ def test_a_group_with_a_third_of_all_rows_stays_whole(make_docs):
     assert {r.doc_id: r.class_id for r in found} == {k: min(k, 200) for k, _ in rows}
 
 
+def test_what_many_texts_share_counts_less(make_docs):
+    """Half of all texts carry a notice. Two of them that differ in the rest are no copies, though most words agree."""
+    rng = random.Random(12)
+    words = [f"w{k}" for k in range(3000)]
+    notice, rare = rng.choices(words, k=100), rng.choices(words, k=100)
+    rows = [(k, rng.choices(words, k=100) + notice * (k % 2)) for k in range(200)]
+    rows += [(200 + k, notice + rng.choices(words, k=12)) for k in range(2)]  # plain similarity 0.8
+    rows += [(300 + k, rare + rng.choices(words, k=9)) for k in range(2)]  # plain similarity 0.84, in two texts only
+    plain = [near_duplicates.shingles(" ".join(text)) for _, text in rows[200:]]
+    ones = [(keys, np.ones(len(keys))) for keys, _ in plain]
+    assert near_duplicates.similarity(*ones[:2]) >= 0.8 and near_duplicates.similarity(*ones[2:]) >= 0.8
+    found = near_duplicates.duplicate_classes(make_docs([(k, " ".join(text)) for k, text in rows])).collect()
+    assert {r.doc_id: r.class_id for r in found if r.doc_id != r.class_id} == {301: 300}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(8)
     keys = np.unique(rng.integers(0, 2**63, 600, dtype=np.uint64))
@@ -92,5 +107,5 @@ def test_tiles_find_the_same_links_as_single_comparisons():
     alike = lambda a, b: near_duplicates.similarity(weighted[a], weighted[b]) >= 0.8
     for side in (sides, np.zeros_like(sides)):
         pairs = [(a, b) for a in nodes for b in nodes if a != b and side[a] == side.min() and side[b] == side.max() and alike(a, b)]
-        found = near_duplicates.links_within(nodes, side, texts, rarity, 0.8)
+        found = near_duplicates.links_within(nodes, side, list(map(near_duplicates.shingles, texts)), rarity, 0.8)
         assert len(pairs) > 10 and list(map(tuple, found.tolist())) == pairs

@@ -15,7 +15,7 @@ def test_stages_act_on_odd_rows(spark, data_dir, make_docs):
             result = checkpoint(stage(spark, some, base))
             assert stage is corpus_pipeline.encode or result.columns == docs.columns
             if stage is corpus_pipeline.keep_one_of_each and some is docs:
-                assert {r.doc_id for r in result.collect()} == {0, 10, 11, None}
+                assert [r.doc_id for r in result.orderBy("doc_id").collect()] == [None, 0, 10]  # one of the three empty texts
             if stage is corpus_pipeline.redact_secrets and some is docs:
                 assert [r.text for r in result.where("doc_id = 10").collect()] == [f"[SECRET] {prose[::-1]}"]
 
