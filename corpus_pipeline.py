@@ -21,10 +21,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates, and documents without an id."""
-    classes = near_duplicates.duplicate_classes(docs)
-    others = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    """Keep one row of each class of near duplicates, also among rows with equal ids or none."""
+    rows = checkpoint(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    classes = near_duplicates.duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    others = checkpoint(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("key")))
+    return rows.join(others, "key", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

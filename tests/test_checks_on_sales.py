@@ -80,7 +80,7 @@ def base(spark, tmp_path_factory):
     lines += [{"restaurant_id": 21, "order_ref": "", "product_name": name, "price_with_tax": "3"} for name in spellings]
     lines = [{**line, "line_id": k, "upload_id": 1, "uploaded_at": dt.datetime(2026, 3, 9), "line_no": k, "source_file": "a.csv"} for k, line in enumerate(lines)]
     questions = [{"id": 1, "company_id": c, "question_type": "score"} for c in (1, 2)]
-    refs = [(11, " # T3 "), (11, "T3"), (12, "T3"), (12, "##T3"), (21, ""), (21, "T39"), (11, "T999")]
+    refs = [(11, " # T3 "), (11, "T3"), (12, "T3"), (12, "##T3"), (21, ""), (21, "T38"), (11, "T999")]
     responses = [{"id": k, "restaurant_id": r, "receipt_ref": ref, "answers": [(k, 1, str(10 - 3 * k))]} for k, (r, ref) in enumerate(refs)]
     return write_tables(spark, tmp_path_factory.mktemp("base"), restaurants=RESTAURANTS, pos_export_lines=lines, pos_product_mappings=[],
                         nps_questions=questions, nps_responses=responses)
@@ -100,7 +100,7 @@ def test_suggested_aliases_unite_all_spellings(spark, base):
 
 def test_products_get_the_scores_of_their_tickets(spark, base, tmp_path):
     mapped = reports.inputs.mapped(spark, base).collect()
-    linked = {0: (11, "T3"), 1: (11, "T3"), 2: (12, "T3"), 5: (21, "T39")}
+    linked = {0: (11, "T3"), 1: (11, "T3"), 2: (12, "T3"), 5: (21, "T38")}
     expected = defaultdict(list)
     for response, ticket in linked.items():
         for name in {r.name for r in mapped if (r.restaurant_id, r.order_ref) == ticket}:
