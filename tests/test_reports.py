@@ -1,18 +1,8 @@
-"""Golden values for traffic, mix, portfolio and basket reports on a small hand-built example.
-
-Four tickets of a noodle bar with three branches, invented for this test. Each product is followed by its units and
-line total; the expected values below are worked out from these by hand:
-
-    A7 branch 1 Tue 2025-09-16 08:20, 3 diners: Ramen Miso (2, 30), Green Tea (3, 9)
-    A8 branch 1 Tue 2025-09-16 08:45, 1 diner: Ramen Miso (1, 15), Gyoza (1, 8), Green Tea (1, 3)
-    B2 branch 2 Wed 2025-09-17 14:10, 2 diners: Udon Curry (1, 14), Sake Flask (2, 25)
-    C9 branch 3 Wed 2025-09-17 20:05, 4 diners: Mochi (4, 16), Gyoza (2, 16)
-"""
+"""Traffic, mix, portfolio and basket reports on made-up lines, a few for each rule, with results worked out by hand."""
 
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from comanda.operators import basket as bk
 from comanda.operators import mix as mx
@@ -20,77 +10,74 @@ from comanda.operators import portfolio as pf
 from comanda.operators import traffic as tr
 from comanda.plans.inputs import with_times
 
-CATEGORY = {
-    "Ramen Miso": "Noodles", "Udon Curry": "Noodles", "Gyoza": "Starters",
-    "Green Tea": "Drinks", "Sake Flask": "Drinks", "Mochi": "Desserts",
-}
-LINES = [
-    ("A7", 1, "2025-09-16 08:20:00", 3, [("Ramen Miso", 2, 30), ("Green Tea", 3, 9)]),
-    ("A8", 1, "2025-09-16 08:45:00", 1, [("Ramen Miso", 1, 15), ("Gyoza", 1, 8), ("Green Tea", 1, 3)]),
-    ("B2", 2, "2025-09-17 14:10:00", 2, [("Udon Curry", 1, 14), ("Sake Flask", 2, 25)]),
-    ("C9", 3, "2025-09-17 20:05:00", 4, [("Mochi", 4, 16), ("Gyoza", 2, 16)]),
-]
 SCHEMA = (
     "id bigint, company_id bigint, restaurant_id bigint, order_ref string, date_open string, product_name string, "
     "name string, category string, quantity decimal(10,2), diners int, price_with_tax decimal(12,2)"
 )
 
 
-@pytest.fixture(scope="module")
-def mapped(spark):
-    rows, i = [], 0
-    for ref, rest, opened, diners, items in LINES:
-        for name, qty, price in items:
-            i += 1
-            rows.append((i, 1, rest, ref, opened, name, name, CATEGORY[name], Decimal(qty), diners, Decimal(price)))
+def sold(spark, lines):
+    """Mapped lines of one restaurant from (ticket, opened, diners, name, category, units, line total)."""
+    rows = [(i, 1, 1, ref, opened, name, name, category, Decimal(units), diners, Decimal(total))
+            for i, (ref, opened, diners, name, category, units, total) in enumerate(lines)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_heatmap_cells(spark, mapped):
-    grid = {(r.weekday, r.hour): r for r in tr.traffic_grid(with_times(mapped)).collect()}
-    assert len(grid) == 168
-    assert {k: float(v.sales) for k, v in grid.items() if v.sales} == {(1, 8): 65, (2, 14): 39, (2, 20): 32}
-    assert {k: v.top_product for k, v in grid.items() if v.sales} == {
-        (1, 8): "Green Tea", (2, 14): "Sake Flask", (2, 20): "Mochi"}
-    assert grid[(0, 0)].top_product == "-"
-    # diners are averaged over lines: two lines of 3 diners and three of 1
-    assert grid[(1, 8)].orders == 2 and grid[(1, 8)].avg_diners == pytest.approx(1.8)
-
-
-def test_traffic_shares_and_kpis(spark, mapped):
-    timed = with_times(mapped)
-    share = {r.hour: r.pct for r in tr.hourly_traffic_share(timed).collect() if r.pct}
-    assert share == pytest.approx({8: 500 / 9, 14: 200 / 9, 20: 200 / 9})
-    volume = {r.weekday: r.lines for r in tr.weekday_volume(timed).collect() if r.lines}
-    assert volume == {1: 5, 2: 4}
-    tickets = tr.ticket_rollup(timed)
-    k = tr.traffic_kpis(timed, tickets).first()
-    assert (float(k.total_sales), k.total_orders, k.avg_ticket, k.avg_diners, k.peak_hour) == (136, 4, 34.0, 2.5, 8)
-    profile = {r.hour: (r.avg_ticket, r.orders, r.r) for r in tr.hourly_ticket_profile(tickets).collect()}
-    assert profile == {8: (32.5, 2, 4), 14: (39.0, 1, 2), 20: (32.0, 1, 2)}
-
-
-def test_category_mix_and_quadrants(spark, mapped):
-    cats = {r.category: (r.qty, float(r.revenue)) for r in mx.category_mix(mapped).collect()}
-    assert cats == {"Noodles": (4, 59), "Drinks": (6, 37), "Starters": (3, 24), "Desserts": (4, 16)}
-    quads = mx.menu_quadrants(mx.product_mix(mapped))
-    cls = {r.name: r.classification for r in quads.collect()}
-    assert cls == {
-        "Ramen Miso": "Star", "Gyoza": "Star", "Sake Flask": "Puzzle", "Green Tea": "Workhorse",
-        "Mochi": "Workhorse", "Udon Curry": "Underperformer",
-    }
-    summary = mx.quadrant_summary(quads).collect()
-    assert {r.golden_share for r in summary} == {51}
-    overall = [r for r in summary if r.classification is None][0]
-    assert (float(overall.revenue), overall.qty, overall.products) == (136, 17, 6)
-
-
-def test_abc_revenue_running_shares(spark, mapped):
-    abc = pf.abc_classes(pf.key_totals(mapped), "revenue").where("scope = 'total'").orderBy("rank").collect()
-    assert [r.name for r in abc] == [
-        "Ramen Miso", "Sake Flask", "Gyoza", "Mochi", "Udon Curry", "Green Tea"]
-    assert [round(r.cumulative * 136) for r in abc] == [45, 70, 94, 110, 124, 136]
-    assert [r.abc for r in abc] == ["A", "A", "A", "B", "B", "C"]
+@pytest.fixture(scope="module")
+def night(spark):
+    """A ticket that goes on past midnight, a line without a ticket, and one without a readable time."""
+    return with_times(sold(spark, [
+        ("N1", "2026-02-01 23:50:00", 2, "snack", "", 1, "4.50"),
+        ("N1", "2026-02-02 00:10:00", 2, "nightcap", "", 1, 6),
+        ("", "2026-02-02 00:30:00", 0, "nightcap", "", 5, 10),
+        ("N2", "2026-02-02 00:40:00", 5, "water", "", 7, 1),
+        ("N3", "soon", 9, "water", "", 90, 90),
+    ]))
+
+
+@pytest.fixture(scope="module")
+def menu(spark):
+    """One product for each corner of the menu: the means are 20 units and 449.75 of revenue."""
+    corners = [("loved", "food", 30, 900), ("dear", "drink", 10, 700), ("cheap", "drink", 30, 100), ("ignored", "food", 10, 99)]
+    return sold(spark, [("M", "", 1, *corner) for corner in corners])
+
+
+@pytest.fixture(scope="module")
+def baskets(spark):
+    """Six tickets, each letter a product."""
+    return sold(spark, [(f"B{k}", "", 1, name, "", 1, 1) for k, names in enumerate(["ab", "abcc", "c", "d", "ef", "a"]) for name in names])
+
+
+def test_cells_of_the_traffic_grid(night):
+    cells = tr.traffic_grid(night).collect()
+    assert len(cells) == 7 * 24
+    busy = {(r.weekday, r.hour): (float(r.sales), r.orders, round(r.avg_diners, 4), r.top_product) for r in cells if r.sales}
+    assert busy == {(6, 23): (4.5, 1, 2, "snack"), (0, 0): (17, 2, 2.3333, "water")}  # diners are averaged over lines
+    assert {r.top_product for r in cells if not r.sales} == {"-"}
+
+
+def test_tickets_belong_to_the_hour_of_their_first_line(night):
+    assert {r.hour: r.pct for r in tr.hourly_traffic_share(night).collect() if r.pct} == {23: 25, 0: 75}
+    assert {r.weekday: r.lines for r in tr.weekday_volume(night).collect() if r.lines} == {6: 1, 0: 3}
+    tickets = tr.ticket_rollup(night)
+    assert {r.hour: (r.avg_ticket, r.orders, r.r) for r in tr.hourly_ticket_profile(tickets).collect()} == {23: (10.5, 1, 2), 0: (1, 1, 2)}
+    k = tr.traffic_kpis(night, tickets).first()
+    assert (float(k.total_sales), k.total_orders, k.avg_ticket, k.avg_diners, k.peak_hour) == (11.5, 2, 5.75, 3.5, 0)
+
+
+def test_menu_quadrants_and_categories(menu):
+    assert {r.category: (r.qty, r.revenue) for r in mx.category_mix(menu).collect()} == {"food": (40, 999), "drink": (40, 800)}
+    quadrants = mx.menu_quadrants(mx.product_mix(menu))
+    assert {r.name: r.classification for r in quadrants.collect()} == {
+        "loved": "Star", "dear": "Puzzle", "cheap": "Workhorse", "ignored": "Underperformer"}
+    summary = {r.classification: (r.revenue, r.qty, r.products, r.golden_share) for r in mx.quadrant_summary(quadrants).collect()}
+    assert summary[None] == (1799, 80, 4, 50) and summary["Star"] == (900, 30, 1, 50)
+
+
+def test_abc_classes_follow_the_running_share(menu):
+    classes = pf.abc_classes(pf.key_totals(menu), "revenue").where("scope = 'total'").orderBy("rank").collect()
+    assert [(r.name, round(r.cumulative * 1799), r.abc) for r in classes] == [
+        ("loved", 900, "A"), ("dear", 1600, "B"), ("cheap", 1700, "B"), ("ignored", 1799, "C")]
 
 
 def test_abc_thresholds_and_lone_key(spark):
@@ -105,29 +92,20 @@ def test_abc_thresholds_and_lone_key(spark):
     assert got[("3", "z")] == ("A", 0.0)
 
 
-def test_pairs_and_baskets(spark, mapped):
-    pairs = pf.pair_cooccurrence(mapped).where("scope = 'total'").collect()
-    assert [(r.p1, r.p2, r["count"]) for r in pairs] == [("Green Tea", "Ramen Miso", 2)]
-    items = bk.basket_items(mapped)
-    sizes = {r.size: r.baskets for r in bk.basket_size_distribution(items).collect()}
-    assert sizes == {2: 3, 3: 1}
-    assoc = {(r.p1, r.p2): r.lift for r in bk.association_pairs(items).collect()}
-    assert assoc == {
-        ("Sake Flask", "Udon Curry"): 4.0, ("Green Tea", "Ramen Miso"): 2.0, ("Gyoza", "Mochi"): 2.0,
-    }
-    kpi = bk.basket_kpis(bk.basket_size_distribution(items), bk.association_pairs(items)).first()
-    assert (kpi.avg_size, kpi.pair_count, kpi.top_p1, kpi.top_p2, kpi.max_lift) == (
-        2.25, 3, "Sake Flask", "Udon Curry", 4.0)
-
-
-def test_association_caps(spark, mapped):
-    items = bk.basket_items(mapped)
-    capped = bk.association_pairs(items, top_n=3, limit=2).collect()
-    assert len(capped) <= 2
-    names = {n for r in capped for n in (r.p1, r.p2)}
-    freq = bk.product_basket_frequency(items).orderBy(F.col("baskets").desc(), "first_id").collect()
-    top3 = {r.name for r in freq[:3]}
-    assert names <= top3
+def test_pairs_bought_together(baskets):
+    assert [(r.p1, r.p2, r["count"]) for r in pf.pair_cooccurrence(baskets).where("scope = 'total'").collect()] == [("a", "b", 2)]
+    items = bk.basket_items(baskets)
+    sizes, pairs = bk.basket_size_distribution(items), bk.association_pairs(items)
+    assert {r.size: r.baskets for r in sizes.collect()} == {1: 3, 2: 2, 3: 1}
+    assert {(r.p1, r.p2): r.lift for r in pairs.collect()} == {("a", "b"): 2, ("b", "c"): 1.5, ("e", "f"): 6}  # a and c meet by chance
+    k = bk.basket_kpis(sizes, pairs).first()
+    assert (round(6 * k.avg_size), k.pair_count, k.top_p1, k.top_p2, k.max_lift) == (10, 3, "e", "f", 6)
+
+
+def test_only_frequent_products_and_the_best_pairs_are_kept(baskets):
+    items = bk.basket_items(baskets)
+    assert {(r.p1, r.p2) for r in bk.association_pairs(items, top_n=3).collect()} == {("a", "b"), ("b", "c")}
+    assert [(r.p1, r.p2) for r in bk.association_pairs(items, top_n=3, limit=1).collect()] == [("a", "b")]
 
 
 def test_lift_exactly_at_threshold_is_excluded(spark):
