@@ -293,9 +293,10 @@ def _groups(banded: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
     """The components of similar texts among all nodes, from their ``bands``."""
     few = banded.withColumn("bands", F.slice("bands", 1, FIRST_BANDS))
     links, groups = _joined(_meetings(_by_band(few)), None, texts, rarity, least)
-    ones = _by_band(banded, groups).groupBy("band", "component").agg(F.min("node").alias("node"))
-    links, groups = _joined(_meetings(ones), links, texts, rarity, least)
-    left = _meetings(_by_band(banded, groups))
+    # Classes only grow, so bands in which none meet now need no second look.
+    met = _meetings(_by_band(banded, groups))
+    links, groups = _joined(met.groupBy("band", "component").agg(F.min("node").alias("node")), links, texts, rarity, least)
+    left = _meetings(_with_component(met.drop("component"), groups))
     if left.isEmpty():
         return groups
     texts = _texts_of(left, texts)
