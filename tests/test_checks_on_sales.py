@@ -106,7 +106,7 @@ def test_products_get_the_scores_of_their_tickets(spark, base, tmp_path):
         for name in {r.name for r in mapped if (r.restaurant_id, r.order_ref) == ticket}:
             expected[ticket[0] // 10, name].append(10 - 3 * response)
     found = {(r.company_id, r.name): r for r in surveys.run_nps_by_product(spark, base, f"{tmp_path}/nps").collect()}
-    assert found.keys() == expected.keys() and len(found) == 3
+    assert found.keys() == expected.keys() and len(found) == 5
     for key, scores in expected.items():
         promoters, detractors = sum(s >= 9 for s in scores), sum(s < 7 for s in scores)
         assert (found[key].total, found[key].promoters, found[key].detractors) == (len(scores), promoters, detractors)
