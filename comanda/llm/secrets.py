@@ -8,6 +8,7 @@ candidates are searched with the expression itself. Rules without mandatory trig
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -31,13 +32,13 @@ class Rule:
 _KEY_LINE = r"-----%s [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
 #: What may stand between the lines of a key, also of a quoted or escaped one, and what lines consist of.
 _KEY_GAP, _BASE64 = r"""[ \t\r\n\\"'>#*|,]""", r"[A-Za-z0-9+/=]"
-#: A private key up to its end line, if no other such line comes first. Without one, its headers, long runs of base64
-#: and lines of nothing else belong to it. Possessive repeats keep the search linear, and its stack flat.
+#: A private key: its headers, long runs of base64 and lines of nothing else, and its end line if that follows. Other text
+#: between two such marks is no part of a key. Possessive repeats keep the search linear, and its stack flat.
 PRIVATE_KEY = (
     _KEY_LINE % "BEGIN"
-    + r"(?:(?:-{0,4}+[^-])*+" + _KEY_LINE % "END"
-    + rf"|(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash): ?[^\r\n\\]*?(?={_KEY_GAP}+(?:{_BASE64}{{16}}|[A-Z][A-Za-z-]+:)))*+"
-    + rf"(?:{_KEY_GAP}*+{_BASE64}{{16,}}+|(?:\r?\n|\\n)[ \t>]*+{_BASE64}++(?![^\r\n\\\"]))*+)"
+    + rf"(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash): ?[^\r\n\\]*?(?={_KEY_GAP}+(?:{_BASE64}{{16}}|[A-Z][A-Za-z-]+:)))*+"
+    + rf"(?:{_KEY_GAP}*+{_BASE64}{{16,}}+|(?:\r?\n|\\n)[ \t>]*+{_BASE64}++(?![^\r\n\\\"]))*+"
+    + rf"(?:{_KEY_GAP}*+{_BASE64}{{0,15}}+{_KEY_GAP}*+" + _KEY_LINE % "END" + ")?+"
 )
 
 BASE_RULES = (
@@ -58,6 +59,8 @@ RULES = (
 GAP = "\0"
 #: Character sets up to this size are written out, and so are alternatives up to this number.
 MAX_SET, MAX_ALTERNATIVES = 8, 64
+#: Matches handled at once.
+BLOCK = 128
 
 
 def _fixed_parts(tree) -> list[str]:
@@ -79,7 +82,8 @@ def _fixed_parts(tree) -> list[str]:
                 parts = [x + GAP for x in _fixed_parts(value[2])]
             case _:
                 parts = [GAP]
-        found = [a + b for a, b in product(found, parts)]
+        # What is too short for a trigram between two gaps tells alternatives apart to no use.
+        found = list(dict.fromkeys(re.sub(rf"{GAP}[^{GAP}]{{0,2}}(?={GAP})", "", a + b) for a, b in product(found, parts)))
         if len(found) > MAX_ALTERNATIVES:
             found = [GAP]
     return found
@@ -111,6 +115,16 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return held.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _fold(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array in blocks: ``step`` turns a state and a block of items into the next state.
+
+    What a state gathers is copied at each step, so folding single items would take time in the square of their number.
+    """
+    cut = lambda whole: F.transform(F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int")), lambda k: F.slice(whole, k * BLOCK + 1, BLOCK))
+    blocks = F.get(F.transform(F.array(items), cut), 0)
+    return F.aggregate(blocks, start, step)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches of a rule as (start, order, end, kind), in code points. The texts between matches give the places."""
     pattern = F.lit(rule.pattern)
@@ -126,7 +140,11 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
     zipped = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"), lengths.alias("length"))
-    found = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    def add_block(state: Column, block: Column) -> Column:
+        join = lambda new: F.struct(new["at"].alias("at"), F.concat(state["found"], new["found"]).alias("found"))
+        return F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), add, join)
+
+    found = _fold(zipped, F.struct(F.lit(0).alias("at"), none.alias("found")), add_block)["found"]
     return F.when(F.rlike(text, pattern), F.filter(found, lambda s: s["length"] >= rule.least))
 
 
@@ -158,11 +176,22 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every run of overlapping secrets replaced by ``mark``."""
 
-    def cut(state: Column, s: Column) -> Column:
-        before = F.concat(state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        fresh = s["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, before).otherwise(state["text"]).alias("text"))
+    def cut_block(state: Column, block: Column) -> Column:
+        first = state["at"]  # where the part of the text that this block needs begins
+        far = F.greatest(first, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def cut(part: Column) -> Column:
+            def add(now: Column, s: Column) -> Column:
+                before = F.concat(now["text"], F.substring(part, now["at"] - first + 1, s["start"] - now["at"]), F.lit(mark))
+                fresh = s["start"] >= now["at"]
+                return F.struct(F.greatest(now["at"], s["end"]).alias("at"), F.when(fresh, before).otherwise(now["text"]).alias("text"))
+
+            join = lambda new: F.struct(new["at"].alias("at"), F.concat(state["text"], new["text"]).alias("text"))
+            return F.aggregate(block, F.struct(first.alias("at"), F.lit("").alias("text")), add, join)
+
+        return F.get(F.transform(F.array(F.substring(text, first + 1, far - first)), cut), 0)
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, cut, rest)).otherwise(text)
+    done = F.transform(F.array(_fold(secrets, start, cut_block)), rest)
+    return F.when(F.size(secrets) > 0, F.get(done, 0)).otherwise(text)
