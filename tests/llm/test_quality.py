@@ -1,6 +1,8 @@
 import os
 import random
 
+import numpy as np
+
 from comanda.llm import quality
 from comanda.llm.queries import quality_scores
 
@@ -14,6 +16,17 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert sum((g > b) + (g == b) / 2 for g in good for b in bad) > 0.98 * len(good) * len(bad)
 
 
+def test_good_texts_with_shuffled_letters_are_rejected(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.train(docs, labels)
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(quality.held_out()).orderBy("doc_id").limit(200)
+    rng = random.Random(8)
+    shuffled = ["".join(rng.sample(r.text, len(r.text))) for r in good.select("text").collect()]
+    scores = model.score(np.array([quality.features(text) for text in shuffled]))
+    assert (scores < quality.THRESHOLD).mean() > 0.95
+
+
 def test_odd_rows_get_scores(spark, make_docs):
     rng = random.Random(5)
     good = [(k, " ".join(rng.choices(["the", "cat", "sat", "on", "a", "mat"], k=30))) for k in range(60)]
