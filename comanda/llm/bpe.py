@@ -27,7 +27,7 @@ LEAF_CHARS = 65_536
 #: Characters on each side of a join in the first window; each next window has twice as many.
 FIRST_WINDOW = 256
 #: Distinct words whose ids a worker process remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 32
 #: Texts in one batch of results.
 RETURNED_AT_ONCE = 64
 
@@ -144,8 +144,8 @@ class TextEncoder:
         if new := list({w for w in words if w not in known}):
             found = dict(zip(new, self._handle([w.decode() for w in new]), strict=True))
             if len(known) < REMEMBERED_WORDS:
-                known.update(found)
-        parts = [known.get(w) or found[w] for w in words]
+                known.update((w, x) for w, x in found.items() if len(w) <= REMEMBERED_BYTES)
+        parts = [found.get(w) or known[w] for w in words]
         return b"".join([ids for ids, _ in parts]), " ".join([decoded for ids, decoded in parts if ids])
 
 

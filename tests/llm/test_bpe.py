@@ -29,6 +29,13 @@ def test_ids_and_decoded_text_are_those_of_the_library(make_docs, leaf_chars):
         assert (bytes(row.ids), row.decoded, row.n_tokens) == (ids, decoded, len(ids) // 4)
 
 
+def test_only_short_words_are_remembered():
+    encoder = bpe.TextEncoder(bpe.load(word_bpe_vocabulary()))
+    text = "short " + " ".join(f"{k}" + "a" * 300 for k in range(20))
+    assert encoder.handle(text)[0] == encoder.handle(text)[0] == expected(encoder.tokenizer, text)[0]
+    assert set(encoder.known) == {b"short"}
+
+
 def test_empty_table(make_docs):
     assert bpe.encode(make_docs([]), word_bpe_vocabulary()).collect() == []
 
