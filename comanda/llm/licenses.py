@@ -3,7 +3,8 @@
 Each known notice is laid over the stretch of a paragraph that covers most of it, so text around a notice doesn't hide
 it. A logistic regression over single words and word pairs then tells families of licences from ordinary text. It is
 trained on the notices below, each also in parts, and on a bounded sample of the corpus as the unknown class. The level
-of certainty that a notice needs is calibrated on paragraphs kept from training.
+of certainty that a notice needs is calibrated on the look-alikes in all whole texts that training left out. A notice that
+names its licence counts only if the paragraph names the same one: others differ from it in little else.
 """
 
 from __future__ import annotations
@@ -22,14 +23,31 @@ from comanda.llm.tables import checkpoint
 UNKNOWN = "unknown"
 #: Usual notices of each family.
 NOTICES = {
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3.", "Released under the GNU AGPL version 3 or later."],
     "apache": ["Licensed under the Apache License, Version 2.0.", "This project is released under the Apache License 2.0.", "You may obtain a copy of the Apache License at apache.org."],
     "bsd": ["Licensed under the BSD 3-Clause License.", "Released under the terms of the BSD license.", "Use of this source code is governed by a BSD-style license."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL version 2 or later.", "You can redistribute it under the terms of the GNU General Public License."],
+    "epl": ["Licensed under the Eclipse Public License 2.0.", "This program is made available under the terms of the Eclipse Public License 2.0."],
+    "gpl": ["Licensed under the GNU General Public License, version 3.", "This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL version 2 or later.", "You can redistribute it under the terms of the GNU General Public License."],
+    "isc": ["Licensed under the ISC License.", "Released under the terms of the ISC license."],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.", "Released under the GNU LGPL version 2.1 or later."],
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "This software is distributed under the terms of the MIT License."],
     "mpl": ["This file is subject to the terms of the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "zlib": ["Licensed under the zlib License.", "Released under the terms of the zlib license."],
+}
+#: How texts name each licence, as a pattern over lower-case words with single spaces between them.
+_CC = r"\b(?:cc[ -]by|(?:commons|cc) attribution)%s(?![ -](?:nc|nd|sa|non|no|share))"
+NAMES = {
+    "agpl": r"\b(?:affero general public|agpl)", "apache": r"\bapache\b", "bsd": r"\bbsd\b", "cc-by": _CC % "",
+    "cc-by-nc": _CC % "[ -](?:nc|non-?commercial)", "cc-by-nc-nd": _CC % "[ -](?:nc|non-?commercial)[ -](?:nd|no-?deriv[a-z]*)",
+    "cc-by-nc-sa": _CC % "[ -](?:nc|non-?commercial)[ -](?:sa|share-?alike)", "cc-by-nd": _CC % "[ -](?:nd|no-?deriv[a-z]*)",
+    "cc-by-sa": _CC % "[ -](?:sa|share-?alike)", "epl": r"\b(?:eclipse public|epl)\b", "gpl": r"\b(?:gnu general public|(?<!lesser )(?<!library )(?<!affero )general public license|gpl)",
+    "isc": r"\bisc\b", "lgpl": r"\b(?:(?:lesser|library) general public|lgpl)", "mit": r"\bmit\b", "mpl": r"\b(?:mozilla public|mpl)\b", "zlib": r"\bzlib\b",
 }
 #: Clauses of standard headers and licence texts, about as long as a line of them.
 CLAUSES = {
@@ -66,9 +84,9 @@ CLAUSES = {
 }
 FAMILIES = [UNKNOWN, *sorted(NOTICES)]
 FEATURES = 1 << 12
-#: About so many documents give paragraphs of the unknown class, at most so many from each.
-SAMPLE_DOCUMENTS, SAMPLE_PARAGRAPHS = 1_500, 5
-#: Share of ordinary paragraphs kept from training that must stay below the level of certainty.
+#: About so many paragraphs, and as many look-alikes of notices, teach the unknown class.
+SAMPLE_PARAGRAPHS = 5_000
+#: Share of the look-alikes kept from training that must stay below the level of certainty.
 CALIBRATED_SHARE = 0.999
 #: Share of a notice's word pairs that a stretch of the paragraph must hold.
 LEAST_SHARED = 0.5
@@ -105,15 +123,17 @@ def _examples(notice: str) -> list[str]:
 def _stretches(lines: DataFrame) -> DataFrame:
     """Every known notice that a stretch of ``text`` covers well enough: its family ``like``, ``shared`` and ``stretch``.
 
-    ``overlap`` is what they share as a share of the shorter one.
+    ``overlap`` is what they share as a share of the shorter one; ``named`` is false if only the notice names its licence.
     """
     templates = []
     for name, notice in _known():
         words = re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", notice.lower())
-        templates.append((name, len(words) - 1, list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))))
-    fewest = min(LEAST_SHARED * len(held) for _, _, held in templates)
-    every = sorted({pair for _, _, held in templates for pair in held})
-    listed = F.array(*(F.struct(F.lit(name).alias("like"), F.lit(n).alias("n"), F.lit(held).alias("held")) for name, n, held in templates))
+        named = NAMES[name] if re.search(NAMES[name], " ".join(words)) else ""
+        templates.append((name, named, len(words) - 1, list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))))
+    fewest = min(LEAST_SHARED * len(held) for *_, held in templates)
+    every = sorted({pair for *_, held in templates for pair in held})
+    fields = ("like", "name", "n", "held")
+    listed = F.array(*(F.struct(*(F.lit(x).alias(field) for field, x in zip(fields, template))) for template in templates))
     # Words and pairs are generated columns, so that no filter computes them again.
     rows = lines.select("*", F.explode(F.array(_words("text"))).alias("words")).select("*", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
     rows = rows.where(F.size(F.filter("pairs", lambda pair: pair.isin(every))) >= fewest).select("*", F.explode(listed).alias("known"))
@@ -126,7 +146,18 @@ def _stretches(lines: DataFrame) -> DataFrame:
     stretch = F.array_join(F.slice("words", -F.col("best.before"), n + 1), " ")
     shorter = F.least(F.size(held), F.size("pairs") + F.col("best.before") + 1)
     overlap = F.col("best.shared") * F.size(held) / shorter
-    return rows.select(*lines.columns, "known.like", "best.shared", overlap.alias("overlap"), stretch.alias("stretch"))
+    rows = rows.select(*lines.columns, "known", "best.shared", overlap.alias("overlap"), stretch.alias("stretch"))
+    return rows.select(*lines.columns, "known.like", "shared", "overlap", F.rlike("stretch", F.col("known.name")).alias("named"), "stretch")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.trim("text") != "")
+
+
+def look_up(docs: DataFrame) -> DataFrame:
+    """Every stretch of a paragraph that looks like a known notice, stored for :func:`train` and :func:`notices`."""
+    return checkpoint(_stretches(_lines(docs)))
 
 
 @dataclass(frozen=True)
@@ -146,36 +177,39 @@ class Model:
         return rows.select(*featured.columns, best.alias("family"), F.array_max("known").alias("probability"))
 
 
-def train(docs: DataFrame) -> Model:
-    """Fit the regression on the notices and on a sample of about ``SAMPLE_DOCUMENTS`` documents, and calibrate it."""
-    spark = docs.sparkSession
-    notices = spark.createDataFrame([(FAMILIES.index(name), x, False) for name, n in _known() for x in _examples(n)], "label int, text string, kept boolean")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count())))
-    lines = F.slice(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), 1, SAMPLE_PARAGRAPHS)
-    sample = docs.where(place < SAMPLE_DOCUMENTS).select(F.explode(lines).alias("text"), (F.xxhash64("doc_id", F.lit(1)) % 3 == 0).alias("kept"))
-    sample = checkpoint(sample.withColumn("line", F.monotonically_increasing_id()))
-    found = checkpoint(_stretches(sample))
-    parts = sample.select("line", "text", "kept").unionByName(found.select("line", F.col("stretch").alias("text"), "kept"))
-    ordinary = parts.join(found.where(F.col("overlap") >= SURELY_SHARED).select("line").distinct(), "line", "left_anti")
-    rows = _featured(notices.unionByName(ordinary.select(F.lit(0).alias("label"), "text", "kept")))
-    rows = checkpoint(rows.select("label", "kept", "features"))
-    fitted = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(rows.where("NOT kept"))
+def train(docs: DataFrame, found: DataFrame | None = None) -> Model:
+    """Fit the regression on the notices and on samples of other text, and calibrate it on all other look-alikes.
+
+    ``found`` is the result of :func:`look_up` for ``docs``, if it is there already. Lines that surely hold a notice are
+    no examples of other text.
+    """
+    found = look_up(docs) if found is None else found
+    notices = docs.sparkSession.createDataFrame([(FAMILIES.index(name), x) for name, n in _known() for x in _examples(n)], "label int, text string")
+    surely = found.where(F.col("named") & (F.col("overlap") >= SURELY_SHARED)).select("text").distinct()
+    alike = checkpoint(found.join(surely, "text", "left_anti").select(F.col("stretch").alias("text")).distinct())
+    place = lambda n, *of: F.pmod(F.xxhash64(*of), F.lit(max(1, n or 0))) < SAMPLE_PARAGRAPHS
+    kept = F.xxhash64("text", F.lit(1)) % 3 == 0
+    n_lines = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0]
+    lines = _lines(docs).where(place(n_lines, "doc_id", "paragraph")).select("text").join(surely, "text", "left_anti")
+    other = lines.unionByName(alike.where(~kept & place(alike.count(), "text")))
+    rows = checkpoint(_featured(notices.unionByName(other.select(F.lit(0).alias("label"), "text"))).select("label", "features"))
+    fitted = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(rows)
     if fitted.numClasses < len(FAMILIES):
         raise ValueError("the notices must cover all families")
-    ordinary = Model(fitted, 0.5).predict(rows.where("kept"))
+    ordinary = Model(fitted, 0.5).predict(_featured(alike.where(kept)))
     level = ordinary.agg(F.percentile_approx("probability", F.lit(CALIBRATED_SHARE), F.lit(10_000))).first()[0]
     return Model(fitted, max(0.5, level or 0))
 
 
-def notices(docs: DataFrame, model: Model) -> DataFrame:
+def notices(docs: DataFrame, model: Model, found: DataFrame | None = None) -> DataFrame:
     """Licence notices in whole texts: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``shared``, ``text``.
 
     Paragraphs are the lines of a text. One with notices of several families has a row for each; ``shared`` is the share
     of a known notice that it covers. Null and empty texts have none; repeated rows and null ids stay as they are.
+    ``found`` is the result of :func:`look_up` for ``docs``, if it is there already.
     """
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.trim("text") != "")
-    stretches = _stretches(lines).withColumnRenamed("text", "whole").withColumnRenamed("stretch", "text")
+    found = look_up(docs) if found is None else found
+    stretches = found.where("named").withColumnRenamed("text", "whole").withColumnRenamed("stretch", "text")
     found = model.predict(_featured(stretches)).where((F.col("probability") >= model.certain) & (F.col("family") == F.col("like")))
     best = F.max_by(F.struct("doc_id", "probability", "shared", F.col("whole").alias("text")), F.struct("shared", "probability")).alias("best")
     found = found.groupBy("row", "paragraph", "family").agg(best)

@@ -87,4 +87,5 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = read(spark, base, "documents")
-    return licenses.notices(docs, licenses.train(docs))
+    found = licenses.look_up(docs)
+    return licenses.notices(docs, licenses.train(docs, found), found)

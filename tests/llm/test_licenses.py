@@ -31,3 +31,18 @@ def test_licence_texts_and_notices_within_prose_are_found(make_docs):
     docs = make_docs([(k, "\n".join(prose() for _ in range(4))) for k in range(150)] + [(200 + k, f"{prose()}\n{text}") for k, (_, text) in enumerate(planted)])
     found = licenses.notices(docs, licenses.train(docs)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(200 + k, 1, name) for k, (name, _) in enumerate(planted)]
+
+
+def test_similar_licences_are_told_apart(make_docs):
+    rng = random.Random(13)
+    prose = lambda: " ".join(rng.choices(["the", "boat", "was", "released", "under", "public", "river", "version", "house", "copy", "general"], k=14))
+    lines = {
+        "Licensed under the ISC License.": "isc", "Licensed under the Eclipse Public License 2.0.": "epl",
+        "Released under the terms of the Zlib license.": "zlib", "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "You can use it under the terms of the GNU Lesser General Public License, version 3.": "lgpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "Licensed under the Artistic License 2.0.": None, "Licensed under the MIT license.": "mit", "Licensed under CC BY 4.0.": "cc-by",
+    }
+    docs = make_docs([(k, "\n".join(prose() for _ in range(4))) for k in range(150)] + [(200 + k, line) for k, line in enumerate(lines)])
+    found = {r.doc_id: r.family for r in licenses.notices(docs, licenses.train(docs)).collect()}
+    assert found == {200 + k: family for k, family in enumerate(lines.values()) if family}
