@@ -145,6 +145,21 @@ def answer_matrix(responses: DataFrame, questions: DataFrame, restaurants: DataF
     )
 
 
+def question_report(matrix: DataFrame, questions: DataFrame) -> DataFrame:
+    """Number and share of a tenant's responses by their answer to each question of an :func:`answer_matrix`.
+
+    Answers are stripped; blank, NULL and missing ones count as '-'. ``pct`` refers to all responses of the tenant.
+    """
+    given = matrix.select("company_id", F.explode("answers").alias("question_id", "text"))
+    answer = F.coalesce(F.nullif(strip_text(F.col("text")), F.lit("")), F.lit(UNANSWERED))
+    counts = given.groupBy("company_id", "question_id", answer.alias("answer")).agg(F.count("*").alias("responses"))
+    totals = matrix.groupBy("company_id").agg(F.count("*").alias("_all"))
+    asked = questions.select(F.col("id").alias("question_id"), "question_text", "question_type")
+    rows = counts.join(totals, "company_id").join(asked, "question_id")
+    pct = (F.col("responses") * 100 / F.col("_all")).alias("pct")
+    return rows.select("question_id", "answer", "company_id", "question_text", "question_type", "responses", pct)
+
+
 def ticket_links(scores: DataFrame, mapped: DataFrame) -> DataFrame:
     """The ticket that each scored response rates: its columns with ``order_ref``, for responses that name a known ticket.
 

@@ -34,6 +34,24 @@ def survey_answer_matrix(spark: SparkSession, base: str) -> DataFrame:
     return sv.answer_matrix(t.nps_responses, t.nps_questions, t.restaurants)
 
 
+def active_answer_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The answer matrix with the questions that are still asked."""
+    t = Tables(spark, base)
+    return sv.answer_matrix(t.nps_responses, t.nps_questions.where("is_active"), t.restaurants)
+
+
+def survey_question_report(spark: SparkSession, base: str) -> DataFrame:
+    """How guests answered each question that is still asked."""
+    return sv.question_report(active_answer_matrix(spark, base), Tables(spark, base).nps_questions)
+
+
+def run_survey_question_report(spark: SparkSession, base: str, output: str) -> None:
+    """Job: publish ``active_answer_matrix`` and ``survey_question_report`` in the store at ``output``."""
+    matrix = materialize(active_answer_matrix(spark, base), "active_answer_matrix")
+    report = sv.question_report(matrix, Tables(spark, base).nps_questions)
+    Store(spark, output).publish(replaced={"active_answer_matrix": matrix, "survey_question_report": report})
+
+
 def nps_by_product(spark: SparkSession, base: str) -> DataFrame:
     """Net Promoter Score of every product on the tickets that guests rated."""
     mapped = inputs.shared_mapped(spark, base)
