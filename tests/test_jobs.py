@@ -126,3 +126,15 @@ def test_merge_jobs_write_new_snapshots(spark, data_dir):
     new = st.write_settings_snapshot(settings, spark.createDataFrame(
         [(1, "eta_days", "4")], "company_id bigint, setting_key string, setting_value string"), f"{root}/settings")
     assert new.count() == 2
+
+
+def test_branch_comparison_reads_the_exports_once(spark, tmp_path):
+    from comanda.operators.ingest import unit_priced_lines
+    from comanda.plans.jobs import branch_portfolio_report
+
+    (tmp_path / "lines.csv").write_text("1,7,A,pan,2,1,10\n2,7,A,té,1,1,5\n")
+    schema = "line_id long, branch long, order_ref string, product_name string, quantity string, diners string, price_with_tax string"
+    report = branch_portfolio_report(unit_priced_lines(spark.read.schema(schema).csv(str(tmp_path)), "branch"))
+    assert sorted((r.scope, r.kpis.orders, r.kpis.avg_ticket, r.pareto[0].name) for r in report.collect()) == [
+        ("7", 1, 25.0, "Pan"), ("total", 1, 25.0, "Pan")]
+    assert " csv" not in report._jdf.queryExecution().optimizedPlan().toString()
