@@ -138,3 +138,15 @@ def test_branch_comparison_reads_the_exports_once(spark, tmp_path):
     assert sorted((r.scope, r.kpis.orders, r.kpis.avg_ticket, r.pareto[0].name) for r in report.collect()) == [
         ("7", 1, 25.0, "Pan"), ("total", 1, 25.0, "Pan")]
     assert " csv" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_nightly_tables_share_what_they_are_made_from(spark, data_dir, monkeypatch):
+    published = {}
+    monkeypatch.setattr(Store, "publish", lambda store, replaced: published.update(replaced))
+    monkeypatch.setattr(Store, "paths", lambda store, name, parts=None: [""])
+    monkeypatch.setattr(Store, "read", lambda store, name, parts=None, default=None: spark.range(0))
+    jobs.run_analytics_refresh(spark, f"{data_dir}/sf0.001", f"{_scratch()}/nightly")
+    plan = lambda name: published[name]._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Join" not in plan(name) for name in ("association_pairs", "cross_sell", "top_pairings"))
+    assert plan("hourly_ticket_profile").count("Aggregate") == 1
+    assert "date_open" not in plan("weekday_volume")
