@@ -141,7 +141,10 @@ def apply_uploads(store: Store, raw: DataFrame, restaurants: DataFrame, run: str
     lines = materialize(ing.upload_lines(raw, restaurants), "uploads")
     branches = [r.restaurant_id for r in lines.select("restaurant_id").distinct().collect()]
     current = store.read("pos_sales", branches)
-    fresh = materialize(ing.unseen_lines(current, lines), "new-lines")
+    # Hardly any line arrives twice, and ids alone tell: only then are whole lines compared.
+    ids = lines.select("id").unionByName(current.select("id"))
+    repeated = not ids.groupBy("id").count().where("count > 1").isEmpty()
+    fresh = materialize(ing.unseen_lines(current, lines), "new-lines") if repeated else lines
     imported = fresh.count()
     if imported:
         store.publish(run, parted={"pos_sales": (ing.merge_uploads(current, fresh), "restaurant_id")})

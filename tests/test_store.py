@@ -65,6 +65,17 @@ def test_uploads_are_merged_whatever_their_order(spark, base, tmp_path):
     assert {(r.company_id, r.product_name) for r in store.read("pos_sales").where("id = 6").collect()} == {(9, "Wine")}
 
 
+def test_lines_are_compared_only_where_some_arrive_twice(spark, base, tmp_path, monkeypatch):
+    compared, compare = [], sales.ing.unseen_lines
+    monkeypatch.setattr(sales.ing, "unseen_lines", lambda current, lines: compared.append(1) or compare(current, lines))
+    restaurants, store = spark.read.parquet(f"{base}/restaurants.parquet"), Store(spark, f"{tmp_path}/sales")
+    apply = lambda *rows: sales.apply_uploads(store, rows_of(spark, "pos_export_lines", rows), restaurants)
+    assert apply(line(1, 1, "T1"), line(2, 1, "")) == 2 and apply(line(3, 2, "T1", hour=1)) == 1
+    assert (stored(store), compared) == ([2, 3], [])
+    assert apply(line(3, 2, "T1", hour=1), line(4, 2, "T1", hour=1)) == 1
+    assert (stored(store), compared) == ([2, 3, 4], [1])
+
+
 def test_new_uploads_reach_a_repeated_ingestion(spark, base, tmp_path):
     write_tables(spark, base, pos_export_lines=[line(1, 1, "T1"), line(2, 1, "T2")])
     assert sales.run_pos_ingest(spark, base, f"{tmp_path}/sales") == 2
