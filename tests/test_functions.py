@@ -35,6 +35,13 @@ def test_title_case(spark, raw, expected):
     assert _one(spark, [(raw,)], "s string", title_case(F.col("s"))) == [expected]
 
 
+def test_plain_names_are_cased_whole(spark):
+    names = [("CRÊPE-DULCE 12oz it's",), ("ŁÓDŹ-bar 2x",), ("a\x01 b",), (" -x ",), (None,)]
+    assert _one(spark, names, "s string", title_case(F.col("s"))) == ["Crêpe-Dulce 12Oz It'S", "Łódź-Bar 2X", "A\x01 B", " -X ", None]
+    plan = spark.createDataFrame(names[:1], "s string").select(title_case(F.col("s")))._jdf.queryExecution().optimizedPlan()
+    assert "initcap" in plan.toString()
+
+
 def test_clean_text_strips_unicode_space_and_keeps_inner(spark):
     rows = [("\t Té  verde \t",), (None,), ("   ",)]
     assert _one(spark, rows, "s string", clean_text(F.col("s"))) == ["Té  verde", "", ""]
