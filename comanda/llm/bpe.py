@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 LEAF_CHARS = 65_536
 #: Characters on each side of a join in the first window; each next window has twice as many.
 FIRST_WINDOW = 256
-#: Distinct words whose ids a worker process remembers.
+#: Distinct words whose ids a task remembers.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 32
 #: Texts in one batch of results.
 RETURNED_AT_ONCE = 64
@@ -149,12 +149,6 @@ class TextEncoder:
         return b"".join([ids for ids, _ in parts]), " ".join([decoded for ids, decoded in parts if ids])
 
 
-@functools.lru_cache(maxsize=1)
-def encoder_of(vocabulary: str) -> TextEncoder:
-    """One encoder for all tasks of a worker process, with the words that it knows."""
-    return TextEncoder(load(vocabulary))
-
-
 def _batch(doc_ids: pa.Array, handled: list[tuple[bytes, str]]) -> pa.RecordBatch:
     ids, decoded = zip(*handled, strict=True)
     columns = [doc_ids, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
@@ -172,7 +166,7 @@ def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Da
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(model.value)
+        encoder = TextEncoder(load(model.value))  # ends with the task, as worker processes live on and run other jobs
         for batch in batches:
             for k in range(0, batch.num_rows, RETURNED_AT_ONCE):
                 part = batch.slice(k, RETURNED_AT_ONCE)
@@ -189,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Da
                 })
 
     def tree(leaves: pa.Table) -> pa.Table:
-        encoder = encoder_of(model.value)
+        encoder = TextEncoder(load(model.value))
         leaves = leaves.sort_by("leaf_no")
         nodes = [
             Node(x["text"], np.frombuffer(x["ids"], "<u4"), np.frombuffer(x["starts"], "<i8"), np.frombuffer(x["ends"], "<i8"))

@@ -42,6 +42,8 @@ LONG_SAMPLES, LONG_BAND_STEPS = 96, (0, 1, 4, 9, 15, 22, 32, 34)
 CHUNK_ROWS, CHUNK_SHINGLES, FEATURES_AT_ONCE = 512, 400_000, 1_024
 #: Shingles for which samples are drawn at a time, which bounds the memory for a long text.
 SHINGLES_AT_ONCE = 4_096
+#: Texts in one batch of stored shingles.
+SIGNED_AT_ONCE = 512
 #: Document frequencies are counted by a hash of the shingle with so many values. Shingles that share a value add to
 #: a frequency about the mean number of shingles in a text divided by this, far less than RARE_SHARE.
 FREQUENCY_SLOTS = 1 << 19
@@ -117,15 +119,15 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text.as_py()
-                found = shingles(text)
-                plain = mixed(found[0] + seeds).min(axis=1).view(np.int64) if len(found[0]) else ()
-                rows.append((hashlib.md5(text.encode()).digest(), *stored(*found), plain))
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.binary()] * 3 + [pa.list_(pa.int64())])] if rows else []
-            if columns:
-                yield pa.RecordBatch.from_arrays([batch["node"], *columns], ["node", "digest", *STORED, "plain"])
+            for k in range(0, batch.num_rows, SIGNED_AT_ONCE):
+                part, rows = batch.slice(k, SIGNED_AT_ONCE), []
+                for text in part["text"]:
+                    text = text.as_py()
+                    found = shingles(text)
+                    plain = mixed(found[0] + seeds).min(axis=1).view(np.int64) if len(found[0]) else ()
+                    rows.append((hashlib.md5(text.encode()).digest(), *stored(*found), plain))
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.binary()] * 3 + [pa.list_(pa.int64())])]
+                yield pa.RecordBatch.from_arrays([part["node"], *columns], ["node", "digest", *STORED, "plain"])
 
     return docs.select("node", "text").mapInArrow(sign, "node long, digest binary, keys binary, counts binary, plain array<long>")
 

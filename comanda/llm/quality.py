@@ -26,6 +26,8 @@ SAMPLE_ROWS = 5_000
 SCRAMBLED = 4
 #: Numbers of hashed features.
 TRIPLE_BITS, WORD_BINS = 10, 256
+#: Texts whose features are held at a time when texts are scored.
+SCORED_AT_ONCE = 256
 STEPS, RATE, DECAY = 600, 0.05, 1e-3
 #: Documents with this score or more are predicted to be good.
 THRESHOLD = 0.7
@@ -124,7 +126,8 @@ def score(text: str | Column, model: Model) -> Column:
     """Probability that a text is good. Null and empty texts have a score too."""
 
     def scored(texts: pa.Array) -> pa.Array:
-        rows = np.array([features(x.as_py()) for x in texts]).reshape(len(texts), -1)
-        return pa.array(model.score(rows) if len(rows) else [], pa.float64())
+        parts = (texts[k : k + SCORED_AT_ONCE] for k in range(0, len(texts), SCORED_AT_ONCE))
+        scores = [model.score(np.array([features(x.as_py()) for x in part])) for part in parts]
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return F.arrow_udf(scored, "double")(text)

@@ -1,7 +1,9 @@
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,6 +38,15 @@ def test_only_short_words_are_remembered():
     assert set(encoder.known) == {b"short"}
 
 
+def test_worker_processes_forget_the_words_after_a_task(spark, make_docs):
+    def kept(batches):
+        list(batches)
+        yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, bpe.TextEncoder) for x in gc.get_objects())]})
+
+    assert bpe.encode(make_docs([(k, f"word{k} other") for k in range(100)]), word_bpe_vocabulary()).count() == 100
+    assert {r.n for r in spark.range(100).repartition(16).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_empty_table(make_docs):
     assert bpe.encode(make_docs([]), word_bpe_vocabulary()).collect() == []
 
