@@ -126,9 +126,8 @@ def abc_shortlist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
-    """Pairs per tenant and restaurant; the ticket key sets are written once and read by every branch."""
-    baskets = materialize(pf.scope_baskets(inputs.mapped(spark, base)), "ticket-keys")
-    return pf.pair_counts(baskets)
+    """Pairs per tenant and restaurant; the tickets' key sets are written once and read by every branch."""
+    return pf.pair_counts(materialize(pf.branch_tickets(inputs.mapped(spark, base)), "ticket-keys"))
 
 
 # Market basket (mapped lines with a non-blank ticket, all dates).

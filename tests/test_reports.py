@@ -143,3 +143,16 @@ def test_pair_cooccurrence_matches_brute_force(spark, min_count):
         for a, b in itertools.combinations(sorted(s), 2):
             counts[(scope, a, b)] = counts.get((scope, a, b), 0) + 1
     assert got == {(k[0], k[1], k[2], v) for k, v in counts.items() if v >= min_count}
+
+
+def test_pairs_are_made_ticket_by_ticket_without_a_join(baskets):
+    plan = pf.pair_cooccurrence(baskets, min_count=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_pairs_need_a_tenant_and_a_ticket_number(spark):
+    line = lambda i, company, restaurant, ref, name: (i, company, restaurant, ref, None, name, name, "c", Decimal(1), 1, Decimal(1))
+    keys = [(None, 1, "T"), (1, 1, None), (1, None, "T"), (1, 2, "T"), (1, 3, "U")]
+    lines = spark.createDataFrame([line(10 * i + j, *k, name) for i, k in enumerate(keys) for j, name in enumerate("ab")], SCHEMA)
+    got = {(r.company_id, r.scope, r["count"]) for r in pf.pair_cooccurrence(lines, min_count=1).collect()}
+    assert got == {(1, "total", 2), (1, "2", 1), (1, "3", 1)}
