@@ -27,7 +27,7 @@ LEAF_CHARS = 65_536
 #: Characters on each side of a join in the first window; each next window has twice as many.
 FIRST_WINDOW = 256
 #: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 32
+REMEMBERED_WORDS, REMEMBERED_BYTES = 200_000, 32
 #: Texts in one batch of results.
 RETURNED_AT_ONCE = 64
 
@@ -108,45 +108,48 @@ def join_tree(tokenizer: Tokenizer, nodes: list[Node]) -> Node:
 
 
 def keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII white space only separates words: each has the same ids, and decodes to the same, in any text."""
+    """Whether ASCII white space only separates words, so that each has the same ids in any text."""
     words = ["Ab", "c,", "'s", "12", "é!"]
     ids = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-    decoded = [tokenizer.decode(x, skip_special_tokens=False) for x in ids]
-    return tokenizer.decode(sum(ids, []), skip_special_tokens=False) == " ".join(decoded) and all(
+    return all(
         tokenizer.encode(space + space.join(words) + space, add_special_tokens=False).ids == sum(ids, [])
         for space in (" ", "\n", "\t \r\n", "\v\f")
     )
 
 
 class TextEncoder:
-    """Encodes and decodes texts. If the tokenizer keeps words apart, the first words met are handled only once."""
+    """Encodes and decodes texts. If the tokenizer keeps words apart, the first words met are encoded only once.
+
+    Only the ids of a word are remembered, as what they decode to takes more memory than time.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.by_word = keeps_words_apart(tokenizer)
-        self.known: dict[bytes, tuple[bytes, str]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
 
-    def _handle(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        numbers = [x.ids for x in encoded]
-        decoded = self.tokenizer.decode_batch(numbers, skip_special_tokens=False)
-        return [(array("I", x).tobytes(), y) for x, y in zip(numbers, decoded, strict=True)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def handle(self, text: str) -> tuple[bytes, str]:
-        """The ids as little-endian unsigned 32-bit integers, and what they decode to."""
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return self._handle([text])[0]
+            return self._encode([text])[0]
         known, found = self.known, {}
         words = text.encode().split()  # bytes are split at ASCII white space only
         if new := list({w for w in words if w not in known}):
-            found = dict(zip(new, self._handle([w.decode() for w in new]), strict=True))
+            found = dict(zip(new, self._encode([w.decode() for w in new]), strict=True))
             if len(known) < REMEMBERED_WORDS:
-                known.update((w, x) for w, x in found.items() if len(w) <= REMEMBERED_BYTES)
-        parts = [found.get(w) or known[w] for w in words]
-        return b"".join([ids for ids, _ in parts]), " ".join([decoded for ids, decoded in parts if ids])
+                known.update((w, ids) for w, ids in found.items() if len(w) <= REMEMBERED_BYTES)
+        return b"".join([known[w] if w in known else found[w] for w in words])
+
+    def handle(self, text: str) -> tuple[bytes, str]:
+        """The ids, and what they decode to."""
+        ids = self.encode(text)
+        return ids, self.decode(ids)
 
 
 def _batch(doc_ids: pa.Array, handled: list[tuple[bytes, str]]) -> pa.RecordBatch:

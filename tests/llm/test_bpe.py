@@ -1,6 +1,7 @@
 import gc
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,17 @@ def test_only_short_words_are_remembered():
     assert set(encoder.known) == {b"short"}
 
 
+def test_remembered_words_take_little_memory():
+    encoder = bpe.TextEncoder(bpe.load(word_bpe_vocabulary()))
+    tracemalloc.start()
+    try:
+        for k in range(0, 250_000, 5_000):
+            encoder.handle(" ".join(f"w{n}" for n in range(k, k + 5_000)))
+        assert tracemalloc.get_traced_memory()[0] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_worker_processes_forget_the_words_after_a_task(spark, make_docs):
     def kept(batches):
         list(batches)
